@@ -126,6 +126,24 @@ def offer_values(xs: list[Column], subscribed: Column, models, offers) -> dict[s
     return {k: v[2] for k, v in value_columns(xs, subscribed, models, offers).items()}
 
 
+def with_offer_values(df: DataFrame, xs: list[Column], subscribed: Column, models,
+                      offers: list[Offer], prefix: str = "_v") -> tuple[DataFrame, dict[str, Column]]:
+    """Add one modelled-value column per offer in its own projection.
+
+    Later expressions refer to the columns, so each value is computed once per row and the
+    generated code stays small.
+    """
+    vals = offer_values(xs, subscribed, models, offers)
+    staged = df.select("*", *[vals[o.offer_id].alias(f"{prefix}{o.arm_index}") for o in offers])
+    return staged, {o.offer_id: F.col(f"{prefix}{o.arm_index}") for o in offers}
+
+
+def with_features(df: DataFrame, std: dict, prefix: str = "_x") -> tuple[DataFrame, list[Column]]:
+    """Add the eleven context values as scalar columns in their own projection."""
+    staged = df.select("*", *[c.alias(f"{prefix}{i}") for i, c in enumerate(feature_columns(std))])
+    return staged, [F.col(f"{prefix}{i}") for i in range(N_FEATURES)]
+
+
 def funnel_scores(valid: DataFrame, std: dict, models: dict[str, ResponseModel],
                   offers: list[Offer]) -> DataFrame:
     """Click, conversion and reward probability of every offer for every prospect."""

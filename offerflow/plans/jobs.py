@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerflow.operators import audit as audit_ops
+from offerflow.operators import requests as req_ops
 from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
 from offerflow.plans.pipeline import Pipeline
 from offerflow.sources import store
@@ -248,10 +250,11 @@ def off_policy_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Modelled value of the linear policy and of the best eligible offer, with lift over logging."""
     p = Pipeline(spark, base_dir, "model_value")
-    log = p.joined_log
+    log = p.joined_log.select("*", *[c.alias(f"_x{i}") for i, c in
+                                     enumerate(policies.model_inputs()[: features.N_FEATURES])])
+    xs = [F.col(f"_x{i}") for i in range(features.N_FEATURES)]
+    log, values = features.with_offer_values(log, xs, F.col("subscribed"), p.response_models, p.offers)
     scored = policies.decide_linear(log, p.offers, p.linear_model, prefix="target_")
-    values = features.offer_values(policies.model_inputs()[: features.N_FEATURES], F.col("subscribed"),
-                                   p.response_models, p.offers)
     best = evaluation.best_value(values, p.offers, F.col("eligible_offers"))
     out = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -261,3 +264,130 @@ def model_value(spark: SparkSession, base_dir: str) -> DataFrame:
     lift = F.when(F.col("logged_value") == 0, F.lit(0.0)).otherwise(
         F.col("policy_value") / F.col("logged_value") - F.lit(1.0))
     return out.select("n", "logged_value", "policy_value", "optimal_value", lift.alias("lift"))
+
+
+# ============================================================== audit trail reports
+
+
+def _regret(p: Pipeline) -> DataFrame:
+    return audit_ops.decision_regret(p.tables.decision_audit, p.valid_prospects, p.standardizer,
+                                     p.response_models, p.offers)
+
+
+def decision_regret(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modelled regret of every audited decision against the best eligible offer."""
+    return _regret(Pipeline(spark, base_dir)).select(
+        "audit_id", "policy_version", "offer_id", "chosen_value", "best_offer", "best_value", "regret")
+
+
+def policy_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per served policy: decisions, modelled reward and regret totals, share of optimal choices."""
+    return audit_ops.policy_summary(_regret(Pipeline(spark, base_dir)))
+
+
+def policy_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Served policies ranked by total modelled regret."""
+    return audit_ops.policy_leaderboard(audit_ops.policy_summary(_regret(Pipeline(spark, base_dir))))
+
+
+def exploration_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised entropy of each served policy's offer choices over the catalog."""
+    p = Pipeline(spark, base_dir)
+    return audit_ops.exploration_entropy(p.tables.decision_audit, p.offers)
+
+
+def exposure_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each offer within each segment for every served policy, zero-filled."""
+    p = Pipeline(spark, base_dir)
+    return audit_ops.exposure_by_segment(p.tables.decision_audit, p.valid_prospects, p.offers)
+
+
+def value_disparity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean modelled reward per segment, min-over-max disparity and top offer share per policy."""
+    return audit_ops.value_disparity(_regret(Pipeline(spark, base_dir)))
+
+
+def learning_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running modelled reward and regret of each served policy by day."""
+    return audit_ops.learning_curves(_regret(Pipeline(spark, base_dir)))
+
+
+def audit_guardrail_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audited decisions that served an unknown offer or one the prospect was not eligible for."""
+    p = Pipeline(spark, base_dir)
+    return audit_ops.guardrail_breaches(p.tables.decision_audit, p.offers)
+
+
+def attach_offer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog attributes and modelled value of the served offer for each audited decision."""
+    p = Pipeline(spark, base_dir)
+    return audit_ops.attach_offer(p.tables.decision_audit, p.valid_prospects, p.standardizer,
+                                  p.response_models, p.offers, catalog.offers_frame(spark, p.offers))
+
+
+def recent_decisions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The last n audit records, oldest first."""
+    return audit_ops.recent_decisions(Pipeline(spark, base_dir).tables.decision_audit, n)
+
+
+def best_offer_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most frequent modelled-best eligible offer per segment over the logged traffic."""
+    p = Pipeline(spark, base_dir)
+    imps = p.clean_impressions.select("event_id", "prospect_id")
+    log = p.join_contexts(imps)
+    log = log.select("*", *[c.alias(f"_x{i}") for i, c in
+                            enumerate(policies.model_inputs()[: features.N_FEATURES])])
+    xs = [F.col(f"_x{i}") for i in range(features.N_FEATURES)]
+    log, values = features.with_offer_values(log, xs, F.col("subscribed"), p.response_models, p.offers)
+    best = evaluation.best_value(values, p.offers, F.col("eligible_offers"))
+    rows = log.select(F.col("ctx_segment").alias("segment"), best.getField("offer_id").alias("best"),
+                      best.getField("arm_index").alias("arm"))
+    counts = rows.groupBy("segment", "best", "arm").agg(F.count(F.lit(1)).alias("_c"))
+    per_seg = counts.groupBy("segment").agg(
+        F.sum("_c").alias("n"), F.max(F.struct("_c", (-F.col("arm")).alias("_neg"), "best")).alias("_top"))
+    return per_seg.select("segment", F.col("_top.best").alias("offer_id"), F.col("n").cast("long").alias("n"),
+                          (F.col("_top._c") / F.col("n")).alias("share"))
+
+
+# ============================================================== requests and serving
+
+def complete_contexts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request payloads parsed, with every absent context field filled from the defaults."""
+    return req_ops.complete_contexts(Pipeline(spark, base_dir).tables.decision_requests)
+
+
+def validate_contexts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every violated field constraint per request, in rule order."""
+    return req_ops.validate_contexts(Pipeline(spark, base_dir).tables.decision_requests)
+
+
+def _serve(p: Pipeline, policy_version: str) -> tuple[DataFrame, DataFrame]:
+    checked = req_ops.checked_requests(p.tables.decision_requests)
+    decided = req_ops.decide_requests(checked, p.standardizer, p.offers, p.linear_model, policy_version)
+    return decided, req_ops.rejections(checked)
+
+
+def serve_decisions(spark: SparkSession, base_dir: str, policy_version: str = "linear-frozen") -> DataFrame:
+    """Decide each valid request with the frozen linear model; reject the rest with reasons.
+
+    Decisions are appended to the audit table; the audit id is stable across retries.
+    """
+    p = Pipeline(spark, base_dir, "serve_decisions")
+    decided, rejected = _serve(p, policy_version)
+    decided = p.stage("decisions", decided)
+    rejected.write.mode("overwrite").parquet(f"{p.run_dir}/rejected")
+    store.append_new(req_ops.audit_records(decided), f"{p.run_dir}/audit", ["audit_id"])
+    return decided.select(*req_ops.SERVE_COLUMNS)
+
+
+def audit_log(spark: SparkSession, base_dir: str, policy_version: str = "linear-frozen") -> DataFrame:
+    """The append-only audit table after appending the same decision batch twice."""
+    p = Pipeline(spark, base_dir, "audit_log")
+    decided, _ = _serve(p, policy_version)
+    records = p.stage("records", req_ops.audit_records(decided))
+    path = f"{p.run_dir}/audit"
+    store.append_new(records, path, ["audit_id"])
+    store.append_new(records, path, ["audit_id"])
+    return spark.read.parquet(path).select("audit_id", "logged_at", "request_id", "policy_version",
+                                           "offer_id", "arm_index", "score", "eligible_offers",
+                                           "reason_codes")
