@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.operators import audit as audit_ops
+from offerflow.operators import cases as case_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
 from offerflow.plans.pipeline import Pipeline
@@ -391,3 +392,66 @@ def audit_log(spark: SparkSession, base_dir: str, policy_version: str = "linear-
     return spark.read.parquet(path).select("audit_id", "logged_at", "request_id", "policy_version",
                                            "offer_id", "arm_index", "score", "eligible_offers",
                                            "reason_codes")
+
+
+# ============================================================== evaluation cases and promotion
+
+def _built_cases(p: Pipeline) -> DataFrame:
+    return case_ops.build_cases(p.tables.golden_cases, p.standardizer, p.response_models, p.offers)
+
+
+def build_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected action and reward of each evaluation case, default criteria filled."""
+    return _built_cases(Pipeline(spark, base_dir)).select(
+        "case_id", "category", "expected_action", "expected_reward", "criteria")
+
+
+def _checked_cases(p: Pipeline) -> DataFrame:
+    return case_ops.check_cases(_built_cases(p), p.offers, p.linear_model)
+
+
+def check_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The frozen linear policy's choice on each case checked against all its criteria."""
+    return _checked_cases(Pipeline(spark, base_dir, "check_cases"))
+
+
+def case_pass_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case pass rate overall and per category."""
+    return case_ops.case_pass_rates(_checked_cases(Pipeline(spark, base_dir, "case_pass_rates")))
+
+
+def policy_scorecard(spark: SparkSession, base_dir: str, policy_version: str = "linear-frozen") -> DataFrame:
+    """Scorecard of a fitted policy: modelled conversion, SNIPS, case pass rates, value disparity."""
+    p = Pipeline(spark, base_dir, "policy_scorecard")
+    log = p.joined_log.select("*", *[c.alias(f"_x{i}") for i, c in
+                                     enumerate(policies.model_inputs()[: features.N_FEATURES])])
+    xs = [F.col(f"_x{i}") for i in range(features.N_FEATURES)]
+    log, values = features.with_offer_values(log, xs, F.col("subscribed"), p.response_models, p.offers)
+    scored = policies.decide_linear(log, p.offers, p.linear_model, prefix="target_")
+    scored = scored.withColumn("_tv", evaluation.value_of(values, F.col("target_offer_id")))
+    ope = evaluation.ope_aggregates(F.col("target_offer_id"), F.col("offer_id"), F.col("propensity"),
+                                    F.col("conversion"))
+    overall = scored.agg(F.avg("_tv").alias("conversion"), ope[3])
+    seg = scored.groupBy("ctx_segment").agg(F.round(F.avg("_tv"), 5).alias("_m")) \
+        .agg((F.when(F.max("_m") == 0, F.lit(0.0)).otherwise(F.min("_m") / F.max("_m"))).alias("_disp"))
+    rates = case_ops.case_pass_rates(_checked_cases(p))
+    r = rates.agg(F.max(F.when(F.col("category") == "all", F.col("pass_rate"))).alias("_all"),
+                  F.max(F.when(F.col("category") == "adversarial", F.col("pass_rate"))).alias("_adv"))
+    # Three one-row aggregates side by side.
+    one = overall.withColumn("_k", F.lit(1)).join(seg.withColumn("_k", F.lit(1)), "_k") \
+        .join(r.withColumn("_k", F.lit(1)), "_k")
+    return one.select(F.lit(policy_version).alias("policy_version"),
+                      F.round("conversion", 5).alias("conversion"), F.round("snips", 5).alias("snips"),
+                      F.round(F.coalesce("_all", F.lit(0.0)), 4).alias("golden_pass_rate"),
+                      F.round(F.coalesce("_adv", F.lit(0.0)), 4).alias("adversarial_pass"),
+                      F.round("_disp", 4).alias("fairness_disparity"))
+
+
+def promotion_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each gate check of each candidate against the production incumbent."""
+    return case_ops.gate_checks(Pipeline(spark, base_dir).tables.policy_versions)
+
+
+def policy_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promotion decision per candidate: checks run, failed, hard failures, promote."""
+    return case_ops.policy_review(case_ops.gate_checks(Pipeline(spark, base_dir).tables.policy_versions))
