@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerflow.operators import audit as audit_ops
 from offerflow.operators import cases as case_ops
+from offerflow.operators import profiling as prof_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
 from offerflow.plans.pipeline import Pipeline
@@ -455,3 +456,50 @@ def promotion_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 def policy_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Promotion decision per candidate: checks run, failed, hard failures, promote."""
     return case_ops.policy_review(case_ops.gate_checks(Pipeline(spark, base_dir).tables.policy_versions))
+
+
+# ============================================================== profiling
+
+def profile_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, columns, duplicate rows and NULL cells of the raw prospect base."""
+    return prof_ops.profile_integrity(Pipeline(spark, base_dir).tables.prospects)
+
+
+def profile_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of missing-value tokens per column of the raw base."""
+    return prof_ops.profile_missing(Pipeline(spark, base_dir).tables.prospects)
+
+
+def target_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and share per outcome class of the valid base."""
+    return prof_ops.target_balance(Pipeline(spark, base_dir).valid_prospects)
+
+
+def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of each numeric column."""
+    return prof_ops.profile_numeric(Pipeline(spark, base_dir).valid_prospects)
+
+
+def leakage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the leaking call duration separates the outcome classes."""
+    return prof_ops.leakage_profile(Pipeline(spark, base_dir).tables.prospects)
+
+
+def histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """30-bin equal-width histogram of each numeric column of the valid base."""
+    return prof_ops.histograms(Pipeline(spark, base_dir).valid_prospects)
+
+
+def rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscription rate by job, contact, previous outcome and month."""
+    return prof_ops.rate_by_category(Pipeline(spark, base_dir).valid_prospects)
+
+
+def correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation matrix of the leakage-free numeric columns."""
+    return prof_ops.correlations(Pipeline(spark, base_dir).valid_prospects)
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long report of the raw base: size, duplicates, missing tokens, target balance."""
+    return prof_ops.data_quality_report(Pipeline(spark, base_dir).tables.prospects)
