@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerflow.operators import audit as audit_ops
 from offerflow.operators import cases as case_ops
+from offerflow.operators import drift as drift_ops
 from offerflow.operators import profiling as prof_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
@@ -503,3 +504,34 @@ def correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long report of the raw base: size, duplicates, missing tokens, target balance."""
     return prof_ops.data_quality_report(Pipeline(spark, base_dir).tables.prospects)
+
+
+# ============================================================== drift
+
+def split_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reference window before the median day of the clean log, current window from it."""
+    return drift_ops.split_windows(Pipeline(spark, base_dir).clean_impressions)
+
+
+def _windowed(p: Pipeline, labelled: bool) -> DataFrame:
+    m = drift_ops.median_day(p.clean_impressions)
+    if labelled:
+        log = p.join_contexts(p.labelled.select("event_id", "prospect_id", "day", "conversion"))
+    else:
+        log = p.join_contexts(p.clean_impressions.select("event_id", "prospect_id", "day"))
+    return log.withColumn("window", drift_ops.window_column(m))
+
+
+def feature_psi(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
+    """PSI of each context feature, current against reference window."""
+    return drift_ops.feature_psi(_windowed(Pipeline(spark, base_dir), False), bins)
+
+
+def flag_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-value drift of the six binary flags."""
+    return drift_ops.flag_drift(_windowed(Pipeline(spark, base_dir), False))
+
+
+def drift_monitoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature PSI, reward change and alerts between the two halves of the labelled log."""
+    return drift_ops.drift_monitoring(_windowed(Pipeline(spark, base_dir), True))
