@@ -13,6 +13,7 @@ from offerflow.operators import cases as case_ops
 from offerflow.operators import drift as drift_ops
 from offerflow.operators import profiling as prof_ops
 from offerflow.operators import requests as req_ops
+from offerflow.operators import retrieval as retr_ops
 from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
 from offerflow.plans.pipeline import Pipeline
 from offerflow.sources import store
@@ -535,3 +536,27 @@ def flag_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def drift_monitoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature PSI, reward change and alerts between the two halves of the labelled log."""
     return drift_ops.drift_monitoring(_windowed(Pipeline(spark, base_dir), True))
+
+
+# ============================================================== retrieval
+
+def tfidf_index(spark: SparkSession, base_dir: str, stop_words: list[str] | None = None) -> DataFrame:
+    """TF-IDF postings of the policy documents with L2-normalised weights."""
+    postings, _ = retr_ops.tfidf_index(Pipeline(spark, base_dir).tables.policy_docs, stop_words)
+    return postings
+
+
+def retrieve_top_k(spark: SparkSession, base_dir: str, k: int = 3,
+                   stop_words: list[str] | None = None) -> DataFrame:
+    """Top-k policy documents for each evaluation case's justification."""
+    p = Pipeline(spark, base_dir)
+    postings, idf = retr_ops.tfidf_index(p.tables.policy_docs, stop_words)
+    queries = p.tables.golden_cases.select(F.col("case_id").alias("query_id"), F.col("justification").alias("text"))
+    return retr_ops.retrieve_top_k(queries, postings, idf, k, stop_words)
+
+
+def ground_decisions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Three cited policy documents and a brief of decision facts for each audited decision."""
+    p = Pipeline(spark, base_dir)
+    postings, idf = retr_ops.tfidf_index(p.tables.policy_docs)
+    return retr_ops.ground_decisions(p.tables.decision_audit, postings, idf, k)
