@@ -286,13 +286,64 @@ def linucb_scores(model: dict[str, LinearArm], xs: list[Column], alpha: float) -
     return out
 
 
+LINEAR_TERMS = T.StructType([
+    T.StructField("lin", T.ArrayType(T.DoubleType())),
+    T.StructField("wid", T.ArrayType(T.DoubleType())),
+])
+
+
+def linear_terms(features: Column, key: Column, models: dict) -> Column:
+    """theta . x and sqrt(x^T a^-1 x) of every arm, vectorised with NumPy per Arrow batch.
+
+    ``models`` maps a key (a day, or 0 for one fixed model) to (thetas K x D, chol_inv K x D x D);
+    x is the features with 1 appended. Rows whose key has no model get NULL.
+    """
+    packed = {int(k): (np.asarray(t, dtype=np.float64), np.asarray(w, dtype=np.float64))
+              for k, (t, w) in models.items()}
+
+    @F.pandas_udf(LINEAR_TERMS)
+    def terms(feats: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        n = len(feats)
+        x = np.ones((n, DIM))
+        if n:
+            x[:, : DIM - 1] = np.stack(feats.to_numpy())
+        lin = [None] * n
+        wid = [None] * n
+        karr = keys.to_numpy()
+        for k in np.unique(karr):
+            if int(k) not in packed:
+                continue
+            idx = np.nonzero(karr == k)[0]
+            thetas, linv = packed[int(k)]
+            xs = x[idx]
+            ls = xs @ thetas.T
+            ws = np.sqrt(np.square(np.einsum("kij,nj->nki", linv, xs)).sum(axis=2))
+            for pos, row in enumerate(idx):
+                lin[row] = ls[pos].tolist()
+                wid[row] = ws[pos].tolist()
+        return pd.DataFrame({"lin": lin, "wid": wid})
+
+    return terms(features, key)
+
+
+def model_matrices(model: dict[str, "LinearArm"], offers: list[Offer]):
+    thetas = [model[o.offer_id].theta for o in offers]
+    linv = [np.asarray(model[o.offer_id].width).reshape(DIM, DIM) for o in offers]
+    return thetas, linv
+
+
 def decide_linear(contexts: DataFrame, offers: list[Offer], model, prefix: str = "") -> DataFrame:
     """Frozen linear policy: highest theta . x among eligible offers, ties to the lowest arm."""
     return choose(contexts, offers, linear_scores(model, model_inputs()), prefix=prefix)
 
 
 def decide_linucb(contexts: DataFrame, offers: list[Offer], model, alpha: float = 0.5) -> DataFrame:
-    return choose(contexts, offers, linucb_scores(model, model_inputs(), alpha))
+    """theta . x + alpha * width per eligible offer; the linear algebra runs in one Arrow UDF."""
+    terms = linear_terms(F.col("features"), F.lit(0), {0: model_matrices(model, offers)})
+    staged = contexts.withColumn("_terms", terms)
+    scores = {o.offer_id: F.get(F.col("_terms.lin"), i) + F.lit(float(alpha)) * F.get(F.col("_terms.wid"), i)
+              for i, o in enumerate(offers)}
+    return choose(staged, offers, scores).drop("_terms")
 
 
 def decision_records(contexts: DataFrame, offers: list[Offer], model, policy_version: str) -> DataFrame:

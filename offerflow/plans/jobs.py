@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.operators import audit as audit_ops
+from offerflow.operators import backtest as bt_ops
 from offerflow.operators import cases as case_ops
 from offerflow.operators import drift as drift_ops
 from offerflow.operators import profiling as prof_ops
+from offerflow.operators import reports as rep_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import retrieval as retr_ops
 from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
@@ -560,3 +562,30 @@ def ground_decisions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFram
     p = Pipeline(spark, base_dir)
     postings, idf = retr_ops.tfidf_index(p.tables.policy_docs)
     return retr_ops.ground_decisions(p.tables.decision_audit, postings, idf, k)
+
+
+# ============================================================== replay, sweep and funnel
+
+def arm_stats_asof(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """Pulls and conversions per offer known by each day, as available and as matured."""
+    p = Pipeline(spark, base_dir)
+    return bt_ops.arm_stats_asof(p.labelled, p.offers, days)
+
+
+def policy_backtest(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """Replay of the logged days for five policies, scored and ranked by mean regret."""
+    p = Pipeline(spark, base_dir, "policy_backtest")
+    return bt_ops.policy_backtest(p.joined_log, p.offers, p.response_models, days)
+
+
+def parameter_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensitivity of UCB to c and LinUCB to alpha on the logged traffic."""
+    p = Pipeline(spark, base_dir, "parameter_sweep")
+    return bt_ops.parameter_sweep(p.joined_log, p.offers, p.response_models, p.arm_stats_table,
+                                  p.linear_model_table())
+
+
+def funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exposure, click and conversion rates overall, per offer and per segment; converter delays."""
+    p = Pipeline(spark, base_dir)
+    return rep_ops.funnel_report(p.labelled, p.offers)
