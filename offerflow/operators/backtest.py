@@ -166,12 +166,12 @@ def policy_backtest(joined: DataFrame, offers: list[Offer], models, days: int =
                     c: float = 1.0, alpha: float = 0.5) -> DataFrame:
     """Each policy decides each day's impressions from feedback available before that day."""
     state = daily_state(joined, offers, days)
-    models = _models_by_day(state, offers)
+    day_models = _models_by_day(state, offers)
     wide = state_wide(state.drop("theta", "width"), offers)
     grid = [("greedy", 0.0), ("ucb1", math.sqrt(2.0)), ("ucb", c), ("linucb", alpha), ("linear", 0.0)]
     # The per-day state has one row per replayed day: a few hundred rows, broadcast.
     day_state = joined.join(F.broadcast(wide), "day", "left")
-    targeted = with_policy_targets(day_state, offers, grid, models, F.col("day"))
+    targeted = with_policy_targets(day_state, offers, grid, day_models, F.col("day"))
     scored = score_targets(targeted, offers, models, ["policy"])
     w = Window.orderBy(F.col("mean_regret").asc())
     return scored.select("policy", "n", "snips", "match_rate", "mean_value", "mean_regret",
@@ -188,7 +188,7 @@ def parameter_sweep(joined: DataFrame, offers: list[Offer], models, stats_table:
     cf = stats_table.select("offer_id", "n", F.col("successes").alias("_s"))
     lin = linear_model_table.select("offer_id", "theta", "width")
     state = cf.join(lin, "offer_id")
-    models = {0: _matrices(state.collect(), offers)}
+    fixed_model = {0: _matrices(state.collect(), offers)}
     wide = state_wide(state.drop("theta", "width"), offers, key=None).collect()[0].asDict()
     grid = [("ucb", c) for c in UCB_GRID] + [("linucb", a) for a in LINUCB_GRID]
     # The state is one value set per catalog offer: inline it as literals.
@@ -197,7 +197,7 @@ def parameter_sweep(joined: DataFrame, offers: list[Offer], models, stats_table:
             return F.array(*[F.lit(float(x)) for x in v])
         return F.lit(v)
     with_state = joined.select("*", *[lit(v).alias(k) for k, v in wide.items()])
-    targeted = with_policy_targets(with_state, offers, grid, models, F.lit(0))
+    targeted = with_policy_targets(with_state, offers, grid, fixed_model, F.lit(0))
     scored = score_targets(targeted, offers, models, ["policy", "param"])
     return scored.select("policy", "param", "snips", "match_rate", "mean_value", "mean_regret")
 

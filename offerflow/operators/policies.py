@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerflow.functions.columns import elements, keyed_uniform, pick_best
 from offerflow.operators.catalog import MAX_OFFERS, Offer, offers_frame
 from offerflow.operators.features import N_FEATURES
+from offerflow.session import ship_package
 
 DIM = N_FEATURES + 1
 
@@ -163,6 +164,7 @@ def thompson_draw_column(key: Column, alphas: list[float], betas: list[float], s
     """Arrow-batched draws: an array of one posterior draw per arm for each key."""
     alphas = [float(a) for a in alphas]
     betas = [float(b) for b in betas]
+    ship_package(SparkSession.getActiveSession())
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def draws(k: pd.Series) -> pd.Series:
@@ -246,6 +248,7 @@ def solve_linear(stats: DataFrame) -> DataFrame:
 
     One small solve per offer, run on the executors with Arrow batches.
     """
+    ship_package(stats.sparkSession)
     keep = [f for f in stats.schema.fields if f.name not in ("a", "b")]
     out_schema = T.StructType(keep + list(SOLVED.fields))
     return stats.mapInPandas(lambda it: (_solve_rows(p) for p in it), out_schema)
@@ -298,6 +301,7 @@ def linear_terms(features: Column, key: Column, models: dict) -> Column:
     ``models`` maps a key (a day, or 0 for one fixed model) to (thetas K x D, chol_inv K x D x D);
     x is the features with 1 appended. Rows whose key has no model get NULL.
     """
+    ship_package(SparkSession.getActiveSession())
     packed = {int(k): (np.asarray(t, dtype=np.float64), np.asarray(w, dtype=np.float64))
               for k, (t, w) in models.items()}
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +53,34 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for the outputs of one job run below the shared root."""
     return f"{shared_root(spark)}/offerflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, as ``--py-files`` would.
+
+    Operators that run NumPy inside tasks (per-offer solves, posterior draws) pickle
+    functions of this package by reference, so the workers must be able to import it. The
+    package is zipped once per application on the driver and handed to ``addPyFile``, which
+    serves it to every executor, including ones that join later.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    fd, path = tempfile.mkstemp(prefix="offerflow-", suffix=".zip")
+    with os.fdopen(fd, "wb") as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
