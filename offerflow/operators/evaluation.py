@@ -7,6 +7,8 @@ aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,6 @@ def entropy_over_catalog(counts: DataFrame, group: list[str], catalog_size: int)
     with_p = counts.withColumn("_p", p)
     agg = with_p.groupBy(*group).agg(F.sum("pulls").alias("decisions"),
                                      (-F.sum(F.col("_p") * F.ln("_p"))).alias("_h"))
-    denom = F.lit(float(__import__("math").log(catalog_size))) if catalog_size > 1 else None
+    denom = F.lit(float(math.log(catalog_size))) if catalog_size > 1 else None
     ent = F.lit(0.0) if denom is None else F.col("_h") / denom
     return agg.select(*group, F.col("decisions").cast("long").alias("decisions"), ent.alias("entropy"))

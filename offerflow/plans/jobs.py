@@ -16,7 +16,7 @@ from offerflow.operators import profiling as prof_ops
 from offerflow.operators import reports as rep_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import retrieval as retr_ops
-from offerflow.operators import catalog, evaluation, features, ingest, policies, sampling
+from offerflow.operators import catalog, evaluation, features, ingest, neural, policies, sampling
 from offerflow.plans.pipeline import Pipeline
 from offerflow.sources import store
 
@@ -188,6 +188,27 @@ def decide_thompson(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFr
     return policies.decide_thompson(p.contexts, p.offers, post, seed).select("prospect_id", "offer_id")
 
 
+def _neural_model(p: Pipeline, seed: int):
+    rows = neural.training_rows(p.joined_log, p.offers)
+    train, _ = neural.holdout_split(rows, seed)
+    return neural.fit_perceptron(train, neural.n_inputs(p.offers), seed=seed)
+
+
+def fit_neural(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Perceptron reward model fitted on a seeded 80% of the labelled log; p per prospect and offer."""
+    p = Pipeline(spark, base_dir, "fit_neural")
+    return neural.score_offers(_neural_model(p, seed), p.contexts, p.offers)
+
+
+def decide_epsilon_greedy(spark: SparkSession, base_dir: str, seed: int = 11,
+                          updates: int | None = None) -> DataFrame:
+    """Epsilon-greedy over the perceptron's scores; epsilon decays with the labelled impressions."""
+    p = Pipeline(spark, base_dir, "decide_epsilon_greedy")
+    scores = neural.score_offers(_neural_model(p, 42), p.contexts, p.offers)
+    u = p.labelled.count() if updates is None else updates
+    return policies.decide_epsilon_greedy(p.contexts, scores, p.offers, policies.epsilon(u), seed)
+
+
 # ============================================================== linear policies
 
 def linear_stats(spark: SparkSession, base_dir: str) -> DataFrame:

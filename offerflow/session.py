@@ -38,13 +38,18 @@ def build_session(master: str = "local[*]", app: str = "offerflow",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    Written tables and checkpoints go below it, so they survive the loss of an executor.
+    Written tables and checkpoints go below it, so they survive the loss of an executor. On
+    a cluster the setting is required. A local-mode session without it (a notebook or a
+    test on one machine) gets a fresh folder of its own, since there every task shares
+    the one disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        root = tempfile.mkdtemp(prefix="offerflow-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
