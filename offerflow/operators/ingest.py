@@ -90,9 +90,9 @@ def offer_arm(offer_col: Column, offers: list[Offer]) -> Column:
     return expr if expr is not None else F.lit(None).cast("int")
 
 
-def screen_impressions(raw: DataFrame, offers: list[Offer]) -> DataFrame:
-    """Impressions with normalised offer ids, one row per event_id, arm index and reasons."""
-    norm = raw.withColumn("offer_id", F.upper(F.trim("offer_id"))).dropDuplicates(["event_id"])
+def normalize_impressions(raw: DataFrame, offers: list[Offer]) -> DataFrame:
+    """Row-level checks: offer id trimmed and upper-cased, arm index, and the broken rules."""
+    norm = raw.withColumn("offer_id", F.upper(F.trim("offer_id")))
     norm = norm.withColumn("arm_index", offer_arm(F.col("offer_id"), offers))
     reasons = _reasons([
         (F.col("arm_index").isNull(), "unknown_offer"),
@@ -103,6 +103,11 @@ def screen_impressions(raw: DataFrame, offers: list[Offer]) -> DataFrame:
     return norm.withColumn("reasons", reasons)
 
 
+def screen_impressions(raw: DataFrame, offers: list[Offer]) -> DataFrame:
+    """Impressions with normalised offer ids, one row per event_id, arm index and reasons."""
+    return normalize_impressions(raw.dropDuplicates(["event_id"]), offers)
+
+
 CLEAN_IMPRESSION_COLUMNS = ["event_id", "ts", "day", "prospect_id", "segment", "offer_id",
                             "arm_index", "n_eligible", "propensity", "click", "policy_version",
                             "received_at"]

@@ -31,10 +31,14 @@ def _raw_field(m: Column, name: str) -> Column:
     return F.when(F.map_contains_key(m, F.lit(name)), m.getItem(name)).otherwise(m.getItem(dotted))
 
 
+def parse_payloads(requests: DataFrame) -> DataFrame:
+    """The payload as a string map (NULL when it is not a JSON object)."""
+    return requests.withColumn("_m", F.from_json("payload", "map<string,string>"))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id with the payload as a string map (NULL when not a JSON object)."""
-    reqs = requests.dropDuplicates(["request_id"])
-    return reqs.withColumn("_m", F.from_json("payload", "map<string,string>"))
+    """One row per request_id with the payload parsed."""
+    return parse_payloads(requests.dropDuplicates(["request_id"]))
 
 
 def complete_fields(parsed: DataFrame) -> DataFrame:
@@ -76,9 +80,13 @@ def violations_column() -> Column:
     return F.when(~F.col("_parsed"), F.array(F.lit("parse"))).otherwise(rules)
 
 
-def checked_requests(requests: DataFrame) -> DataFrame:
-    """Completed contexts with their violations (in rule order) and a validity flag."""
-    done = complete_fields(parse_requests(requests))
+def checked_requests(requests: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Completed contexts with their violations (in rule order) and a validity flag.
+
+    Streams pass ``deduplicate=False`` and drop repeats with watermarked state instead.
+    """
+    parsed = parse_requests(requests) if deduplicate else parse_payloads(requests)
+    done = complete_fields(parsed)
     return done.withColumn("violations", violations_column()).withColumn(
         "valid", F.size("violations") == 0)
 
