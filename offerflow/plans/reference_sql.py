@@ -270,6 +270,177 @@ SELECT policy_version, CAST(count(*) AS INTEGER) AS n_checks,
        bool_or(hard AND NOT passed) AS hard_failed, bool_and(passed) AS promote
 FROM gate GROUP BY policy_version"""
 
+# Standardizer, the eleven context values, and the response model's funnel for every offer.
+_FUNNEL = """
+stdz AS (
+  SELECT avg(age) AS am, coalesce(nullif(stddev_pop(age), 0), 1) AS asd,
+         avg(previous) AS pm, coalesce(nullif(stddev_pop(previous), 0), 1) AS psd,
+         avg(emp_var_rate) AS em, coalesce(nullif(stddev_pop(emp_var_rate), 0), 1) AS esd,
+         avg(euribor3m) AS um, coalesce(nullif(stddev_pop(euribor3m), 0), 1) AS usd,
+         avg(cons_conf_idx) AS cm, coalesce(nullif(stddev_pop(cons_conf_idx), 0), 1) AS csd
+  FROM valid
+),
+feats AS (
+  SELECT v.prospect_id, v.subscribed, v.age, v.job, v."default",
+    CASE WHEN v.age < 35 THEN 'young' WHEN v.age < 60 THEN 'mid' ELSE 'senior' END
+      || CASE WHEN v.job IN ('admin.', 'management', 'entrepreneur', 'self-employed') THEN '_wc' ELSE '_nwc' END
+      AS segment,
+    [(v.age - s.am) / s.asd, (v.previous - s.pm) / s.psd, (v.emp_var_rate - s.em) / s.esd,
+     (v.euribor3m - s.um) / s.usd, (v.cons_conf_idx - s.cm) / s.csd,
+     CASE WHEN v.pdays <> 999 THEN 1.0 ELSE 0.0 END, CASE WHEN v.poutcome = 'success' THEN 1.0 ELSE 0.0 END,
+     CASE WHEN v.contact = 'cellular' THEN 1.0 ELSE 0.0 END,
+     CASE WHEN v.education = 'university.degree' THEN 1.0 ELSE 0.0 END,
+     CASE WHEN v.job IN ('admin.', 'management', 'entrepreneur', 'self-employed') THEN 1.0 ELSE 0.0 END,
+     CASE WHEN v.age >= 60 THEN 1.0 ELSE 0.0 END] AS x
+  FROM valid v, stdz s
+),
+catalog AS (SELECT upper(trim(offer_id)) AS offer_id, arm_index FROM offers),
+coefs AS (SELECT upper(trim(offer_id)) AS offer_id, outcome, bias, weights, receptive FROM response_coefs),
+funnel AS (
+  SELECT f.prospect_id, o.offer_id, o.arm_index,
+    least(greatest(1 / (1 + exp(-(cc.bias + list_dot_product(cc.weights, f.x)))), 0.03), 0.75) AS p_click,
+    least(greatest(1 / (1 + exp(-(cv.bias + list_dot_product(cv.weights, f.x) + f.subscribed * cv.receptive))),
+                   0.01), 0.60) AS p_conv
+  FROM feats f CROSS JOIN catalog o
+  JOIN coefs cc ON cc.offer_id = o.offer_id AND cc.outcome = 'click'
+  JOIN coefs cv ON cv.offer_id = o.offer_id AND cv.outcome = 'conversion'
+),
+valued AS (SELECT *, p_click * p_conv AS value FROM funnel),
+elig AS (
+  SELECT prospect_id, list_filter([
+    'O1', 'O2',
+    CASE WHEN "default" <> 'yes' THEN 'O3' END,
+    CASE WHEN "default" <> 'yes' AND age BETWEEN 21 AND 65 THEN 'O4' END,
+    CASE WHEN "default" <> 'yes' AND age >= 30 THEN 'O5' END,
+    'O6',
+    CASE WHEN age >= 25 THEN 'O7' END,
+    CASE WHEN job IN ('admin.', 'management', 'entrepreneur', 'self-employed') AND age >= 30 THEN 'O8' END
+  ], lambda x: x IS NOT NULL) AS eligible
+  FROM valid
+),
+best AS (
+  SELECT v.prospect_id, arg_max(v.offer_id, (v.value, -v.arm_index)) AS best_offer, max(v.value) AS best_value
+  FROM valued v JOIN elig e ON e.prospect_id = v.prospect_id AND list_contains(e.eligible, v.offer_id)
+  GROUP BY v.prospect_id
+)"""
+
+FUNNEL_SCORES_SQL = _with(_VALID, _FUNNEL) + """
+SELECT prospect_id, offer_id, p_click, p_conv, value FROM valued"""
+
+CONTEXT_FEATURES_SQL = _with(_VALID, _FUNNEL) + """
+SELECT prospect_id, x AS features FROM feats"""
+
+OFFER_CANDIDATES_SQL = _with(_VALID, _FUNNEL) + """
+SELECT e.prospect_id, o.offer_id, o.arm_index, o.product, o.channel
+FROM (SELECT prospect_id, unnest(eligible) AS offer_id FROM elig) e
+JOIN (SELECT upper(trim(offer_id)) AS offer_id, arm_index, product, channel FROM offers) o USING (offer_id)"""
+
+_REGRET = """
+regret AS (
+  SELECT a.audit_id, a.policy_version, upper(trim(a.offer_id)) AS offer_id, a.logged_at, f.segment,
+         c.value AS chosen_value, b.best_offer, b.best_value, b.best_value - c.value AS regret
+  FROM audit a
+  JOIN best b ON b.prospect_id = a.prospect_id
+  JOIN feats f ON f.prospect_id = a.prospect_id
+  LEFT JOIN valued c ON c.prospect_id = a.prospect_id AND c.offer_id = upper(trim(a.offer_id))
+)"""
+
+DECISION_REGRET_SQL = _with(_VALID, _FUNNEL, _AUDIT, _REGRET) + """
+SELECT audit_id, policy_version, offer_id, chosen_value, best_offer, best_value, regret FROM regret"""
+
+POLICY_SUMMARY_SQL = _with(_VALID, _FUNNEL, _AUDIT, _REGRET) + """
+SELECT policy_version, count(*) AS decisions, sum(chosen_value) AS total_value,
+       avg(chosen_value) AS conversion_rate, sum(regret) AS total_regret, avg(regret) AS mean_regret,
+       avg(CASE WHEN regret = 0 THEN 1.0 ELSE 0.0 END) AS optimal_share
+FROM regret WHERE chosen_value IS NOT NULL GROUP BY policy_version"""
+
+POLICY_LEADERBOARD_SQL = "SELECT policy_version, total_regret, conversion_rate, " \
+    "CAST(rank() OVER (ORDER BY total_regret) AS INTEGER) AS rank FROM (" + POLICY_SUMMARY_SQL + ")"
+
+VALUE_DISPARITY_SQL = _with(_VALID, _FUNNEL, _AUDIT, _REGRET) + """,
+seg AS (
+  SELECT policy_version, segment, round(avg(chosen_value), 5) AS mean_value
+  FROM regret WHERE chosen_value IS NOT NULL GROUP BY 1, 2
+),
+disp AS (
+  SELECT policy_version, CASE WHEN max(mean_value) = 0 THEN 0.0 ELSE min(mean_value) / max(mean_value) END AS disparity
+  FROM seg GROUP BY 1
+),
+shares AS (
+  SELECT policy_version, offer_id, count(*) / sum(count(*)) OVER (PARTITION BY policy_version) AS share
+  FROM regret WHERE chosen_value IS NOT NULL GROUP BY 1, 2
+),
+top AS (SELECT policy_version, max(share) AS top_offer_share FROM shares GROUP BY 1)
+SELECT s.policy_version, s.segment, s.mean_value, d.disparity, t.top_offer_share
+FROM seg s JOIN disp d USING (policy_version) JOIN top t USING (policy_version)"""
+
+LEARNING_CURVES_SQL = _with(_VALID, _FUNNEL, _AUDIT, _REGRET) + """,
+daily AS (
+  SELECT policy_version, CAST(datediff('day', DATE '2024-03-01', CAST(logged_at AS DATE)) AS INTEGER) AS day,
+         count(*) AS decisions, sum(chosen_value) AS v, sum(regret) AS r
+  FROM regret WHERE chosen_value IS NOT NULL GROUP BY 1, 2
+),
+span AS (SELECT policy_version, min(day) AS lo, max(day) AS hi FROM daily GROUP BY 1),
+grid AS (SELECT policy_version, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS day FROM span)
+SELECT g.policy_version, g.day, coalesce(d.decisions, 0) AS decisions,
+       sum(coalesce(d.v, 0)) OVER w AS cum_value, sum(coalesce(d.r, 0)) OVER w AS cum_regret
+FROM grid g LEFT JOIN daily d USING (policy_version, day)
+WINDOW w AS (PARTITION BY g.policy_version ORDER BY g.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+EXPOSURE_BY_SEGMENT_SQL = _with(_VALID, _FUNNEL, _AUDIT) + """,
+rows AS (
+  SELECT a.policy_version, f.segment, upper(trim(a.offer_id)) AS offer_id
+  FROM audit a JOIN feats f ON f.prospect_id = a.prospect_id
+  WHERE upper(trim(a.offer_id)) IN (SELECT offer_id FROM catalog)
+),
+totals AS (SELECT policy_version, segment, count(*) AS total FROM rows GROUP BY 1, 2),
+counts AS (SELECT policy_version, segment, offer_id, count(*) AS c FROM rows GROUP BY 1, 2, 3)
+SELECT t.policy_version, t.segment, o.offer_id, round(coalesce(c.c, 0) / t.total, 4) AS share
+FROM totals t CROSS JOIN catalog o
+LEFT JOIN counts c ON c.policy_version = t.policy_version AND c.segment = t.segment AND c.offer_id = o.offer_id"""
+
+ATTACH_OFFER_SQL = _with(_VALID, _FUNNEL, _AUDIT) + """
+SELECT a.audit_id, upper(trim(a.offer_id)) AS offer_id, o.product, o.channel, o.message_tone, v.value
+FROM audit a
+LEFT JOIN (SELECT upper(trim(offer_id)) AS offer_id, product, channel, message_tone FROM offers) o
+  ON o.offer_id = upper(trim(a.offer_id))
+LEFT JOIN valued v ON v.prospect_id = a.prospect_id AND v.offer_id = upper(trim(a.offer_id))"""
+
+BEST_OFFER_BY_SEGMENT_SQL = _with(_VALID, _FUNNEL, _CLEAN_IMPRESSIONS) + """,
+per_imp AS (
+  SELECT f.segment, b.best_offer, c.arm_index
+  FROM clean i JOIN feats f ON f.prospect_id = i.prospect_id
+  JOIN best b ON b.prospect_id = i.prospect_id
+  JOIN catalog c ON c.offer_id = b.best_offer
+),
+counts AS (SELECT segment, best_offer, arm_index, count(*) AS c FROM per_imp GROUP BY 1, 2, 3)
+SELECT segment, arg_max(best_offer, (c, -arm_index)) AS offer_id, sum(c) AS n,
+       max(c) / sum(c) AS share
+FROM counts GROUP BY segment"""
+
+AUDIT_GUARDRAIL_BREACHES_SQL = _with(_AUDIT) + """,
+checked AS (
+  SELECT audit_id, policy_version, upper(trim(offer_id)) AS offer_id, eligible_offers,
+    list_filter([
+      'O1', 'O2',
+      CASE WHEN context."default" <> 'yes' THEN 'O3' END,
+      CASE WHEN context."default" <> 'yes' AND context.age BETWEEN 21 AND 65 THEN 'O4' END,
+      CASE WHEN context."default" <> 'yes' AND context.age >= 30 THEN 'O5' END,
+      'O6',
+      CASE WHEN context.age >= 25 THEN 'O7' END,
+      CASE WHEN context.job IN ('admin.', 'management', 'entrepreneur', 'self-employed')
+                AND context.age >= 30 THEN 'O8' END
+    ], lambda x: x IS NOT NULL) AS allowed
+  FROM audit
+)
+SELECT audit_id, policy_version, offer_id,
+       CASE WHEN offer_id NOT IN (SELECT upper(trim(offer_id)) FROM offers) THEN 'unknown_offer'
+            ELSE 'ineligible' END AS reason,
+       coalesce(list_contains(eligible_offers, offer_id), false) AS listed
+FROM checked
+WHERE offer_id NOT IN (SELECT upper(trim(offer_id)) FROM offers) OR NOT list_contains(allowed, offer_id)"""
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -292,4 +463,16 @@ QUERIES = {
     "recent_decisions": RECENT_DECISIONS_SQL,
     "promotion_gate": PROMOTION_GATE_SQL,
     "policy_review": POLICY_REVIEW_SQL,
+    "funnel_scores": FUNNEL_SCORES_SQL,
+    "context_features": CONTEXT_FEATURES_SQL,
+    "offer_candidates": OFFER_CANDIDATES_SQL,
+    "decision_regret": DECISION_REGRET_SQL,
+    "policy_summary": POLICY_SUMMARY_SQL,
+    "policy_leaderboard": POLICY_LEADERBOARD_SQL,
+    "value_disparity": VALUE_DISPARITY_SQL,
+    "learning_curves": LEARNING_CURVES_SQL,
+    "exposure_by_segment": EXPOSURE_BY_SEGMENT_SQL,
+    "attach_offer": ATTACH_OFFER_SQL,
+    "best_offer_by_segment": BEST_OFFER_BY_SEGMENT_SQL,
+    "audit_guardrail_breaches": AUDIT_GUARDRAIL_BREACHES_SQL,
 }
