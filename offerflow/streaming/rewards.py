@@ -1,14 +1,16 @@
 """Reward labels on a stream: delayed conversions meet their impressions, others close as 0.
 
-Impressions and conversion reports are unioned into one stream keyed by event_id, and one
-stateful operator per key holds the impression and the distinct conversion reports seen so
-far. When the watermark passes ts + 14 days the impression closes: its first valid
-conversion within the bound (clicked, not before ts, at most 14 days after) labels it, and
-reports beyond the bound are counted. The key then lingers as a tombstone, so re-delivered
-impressions are ignored and reports arriving after the close are still counted, until the
-watermark passes ts + 14 days + ``lateness``.
-
-State per key is one impression and its few reports; the watermark bounds how long it lives.
+Clicked impressions and conversion reports are unioned into one stream, and one stateful
+operator holds the impressions and their distinct reports, keyed by a hash bucket of
+event_id so that each Python call handles many impressions at once. When the watermark
+passes ts + 14 days an impression closes: its first valid conversion within the bound (not
+before ts, at most 14 days after) labels it, and reports beyond the bound are counted. It is
+then kept, closed, so that reports arriving after the close are still counted, until the
+watermark passes ts + 14 days + ``lateness``. Unclicked impressions cannot convert; they are
+labelled without state.
+
+The watermark bounds how long anything stays in state, and the bucket count bounds how much
+of it one key holds.
 """
 
 from __future__ import annotations
@@ -53,137 +55,175 @@ OUTPUT = T.StructType([
 ])
 
 STATE = T.StructType([
-    T.StructField("has_imp", T.BooleanType()), T.StructField("closed", T.BooleanType()),
-    T.StructField("day", T.IntegerType()), T.StructField("prospect_id", T.LongType()),
-    T.StructField("offer_id", T.StringType()), T.StructField("propensity", T.DoubleType()),
-    T.StructField("click", T.IntegerType()), T.StructField("ts_us", T.LongType()),
-    T.StructField("conv_ids", T.ArrayType(T.LongType())), T.StructField("conv_us", T.ArrayType(T.LongType())),
+    T.StructField("ev_id", T.ArrayType(T.LongType())), T.StructField("ev_day", T.ArrayType(T.IntegerType())),
+    T.StructField("ev_prospect", T.ArrayType(T.LongType())), T.StructField("ev_offer", T.ArrayType(T.StringType())),
+    T.StructField("ev_propensity", T.ArrayType(T.DoubleType())), T.StructField("ev_ts", T.ArrayType(T.LongType())),
+    T.StructField("ev_closed", T.ArrayType(T.BooleanType())),
+    T.StructField("cv_event", T.ArrayType(T.LongType())), T.StructField("cv_id", T.ArrayType(T.LongType())),
+    T.StructField("cv_us", T.ArrayType(T.LongType())),
 ])
 
 LABEL_COLUMNS = ["event_id", "day", "offer_id", "propensity", "click", "conversion", "reward_delay_days",
                  "reward_available_day", "censored"]
 
+DEFAULT_BUCKETS = 1024
+
+_OUT_NAMES = [f.name for f in OUTPUT.fields]
+_STATE_NAMES = [f.name for f in STATE.fields]
+
 
 def _micros(values) -> np.ndarray:
     return np.asarray(values).astype("datetime64[us]").astype(np.int64)
 
 
-def _label(key: int, st: dict, bound_days: int) -> tuple[dict, list[int]]:
-    """The closing label of an impression and the ids of reports beyond the bound."""
-    ts = st["ts_us"]
-    hi = ts + bound_days * MICROS_PER_DAY
-    best, beyond = None, []
-    if st["click"] == 1:
-        for cid, cu in zip(st["conv_ids"], st["conv_us"]):
-            if cu < ts:
+class _Bucket:
+    """The open and recently closed clicked impressions of one bucket, and their reports."""
+
+    def __init__(self, row=None):
+        st = dict(zip(_STATE_NAMES, row)) if row is not None else {}
+        self.ev = {k: list(st.get(k) or []) for k in _STATE_NAMES if k.startswith("ev_")}
+        self.cv = {k: list(st.get(k) or []) for k in _STATE_NAMES if k.startswith("cv_")}
+        self.index = {e: i for i, e in enumerate(self.ev["ev_id"])}
+        self.seen = set(self.cv["cv_id"])
+
+    def add_impressions(self, pdf: pd.DataFrame, rows: np.ndarray) -> None:
+        ids = pdf["event_id"].to_numpy()[rows].astype(np.int64).tolist()
+        days = pdf["day"].to_numpy()[rows].astype(np.int64).tolist()
+        prospects = pdf["prospect_id"].to_numpy()[rows].astype(np.int64).tolist()
+        offers = pdf["offer_id"].to_numpy()[rows].tolist()
+        props = pdf["propensity"].to_numpy()[rows].astype(np.float64).tolist()
+        ts = _micros(pdf["ts"].to_numpy()[rows]).tolist()
+        for e, d, pr, o, pp, t in zip(ids, days, prospects, offers, props, ts):
+            if e in self.index:
                 continue
-            if cu > hi:
-                beyond.append(cid)
-            elif best is None or (cu, cid) < best:
-                best = (cu, cid)
-    if best is None:
-        delay, conv, cid, cu = CENSOR_DAYS, 0, None, None
-    else:
-        cu, cid = best
-        delay, conv = cu // MICROS_PER_DAY - ts // MICROS_PER_DAY, 1
-    row = {"kind": "label", "event_id": key, "day": st["day"], "prospect_id": st["prospect_id"],
-           "offer_id": st["offer_id"], "propensity": st["propensity"], "click": st["click"],
-           "conversion": conv, "reward_delay_days": int(delay),
-           "reward_available_day": int(st["day"] + delay), "censored": conv == 0,
-           "conversion_id": cid, "converted_at_us": cu, "n_beyond": len(beyond)}
-    return row, beyond
+            self.index[e] = len(self.ev["ev_id"])
+            for k, v in (("ev_id", e), ("ev_day", d), ("ev_prospect", pr), ("ev_offer", o),
+                         ("ev_propensity", pp), ("ev_ts", t), ("ev_closed", False)):
+                self.ev[k].append(v)
+
+    def add_reports(self, pdf: pd.DataFrame, rows: np.ndarray, bound_us: int) -> int:
+        """Store new distinct reports; return how many arrived beyond the bound of a closed impression."""
+        events = pdf["event_id"].to_numpy()[rows].astype(np.int64).tolist()
+        ids = pdf["conversion_id"].to_numpy()[rows].astype(np.int64).tolist()
+        times = _micros(pdf["converted_at"].to_numpy()[rows]).tolist()
+        late_beyond = 0
+        for e, c, t in zip(events, ids, times):
+            if c in self.seen:
+                continue
+            self.seen.add(c)
+            self.cv["cv_event"].append(e)
+            self.cv["cv_id"].append(c)
+            self.cv["cv_us"].append(t)
+            i = self.index.get(e)
+            if i is not None and self.ev["ev_closed"][i] and t > self.ev["ev_ts"][i] + bound_us:
+                late_beyond += 1
+        return late_beyond
+
+    def close_due(self, wm_us: int, bound_us: int, life_us: int) -> list[dict]:
+        """Label impressions whose bound has passed; forget closed ones and orphans past their life."""
+        reports: dict[int, list[tuple[int, int]]] = {}
+        for e, c, t in zip(self.cv["cv_event"], self.cv["cv_id"], self.cv["cv_us"]):
+            reports.setdefault(e, []).append((t, c))
+        out, keep = [], []
+        for i, e in enumerate(self.ev["ev_id"]):
+            ts = self.ev["ev_ts"][i]
+            if not self.ev["ev_closed"][i] and ts + bound_us < wm_us:
+                valid = [(t, c) for t, c in reports.get(e, []) if ts <= t <= ts + bound_us]
+                beyond = sum(1 for t, _ in reports.get(e, []) if t > ts + bound_us)
+                first = min(valid) if valid else None
+                delay = (first[0] // MICROS_PER_DAY - ts // MICROS_PER_DAY) if first else CENSOR_DAYS
+                day = self.ev["ev_day"][i]
+                out.append({"kind": "label", "event_id": e, "day": day, "prospect_id": self.ev["ev_prospect"][i],
+                            "offer_id": self.ev["ev_offer"][i], "propensity": self.ev["ev_propensity"][i],
+                            "click": 1, "conversion": 1 if first else 0, "reward_delay_days": int(delay),
+                            "reward_available_day": int(day + delay), "censored": first is None,
+                            "conversion_id": first[1] if first else None,
+                            "converted_at_us": first[0] if first else None, "n_beyond": beyond})
+                self.ev["ev_closed"][i] = True
+            keep.append(not (self.ev["ev_closed"][i] and ts + life_us < wm_us))
+        self.ev = {k: [v for v, kp in zip(vals, keep) if kp] for k, vals in self.ev.items()}
+        self.index = {e: i for i, e in enumerate(self.ev["ev_id"])}
+        cv_keep = [(e in self.index) or (t >= wm_us) for e, t in zip(self.cv["cv_event"], self.cv["cv_us"])]
+        self.cv = {k: [v for v, kp in zip(vals, cv_keep) if kp] for k, vals in self.cv.items()}
+        self.seen = set(self.cv["cv_id"])
+        return out
+
+    def next_deadline_us(self, bound_us: int, life_us: int) -> int | None:
+        times = [ts + (life_us if closed else bound_us) for ts, closed in zip(self.ev["ev_ts"], self.ev["ev_closed"])]
+        times += [t for e, t in zip(self.cv["cv_event"], self.cv["cv_us"]) if e not in self.index]
+        return min(times) if times else None
+
+    def row(self) -> tuple:
+        merged = {**self.ev, **self.cv}
+        return tuple(merged[k] for k in _STATE_NAMES)
 
 
 def label_events(bound_days: int = CENSOR_DAYS, lateness_days: int = LATENESS_DAYS):
-    """The per-key state function for ``applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState``, keyed by a bucket of event ids.
+
+    A bucket's state holds its clicked impressions (open, or closed and kept for counting late
+    reports) and their distinct reports as columns of arrays. Each call merges the new rows,
+    labels the impressions whose bound the watermark has passed, forgets what has outlived
+    the lateness, and sets the timeout to the bucket's next deadline.
+    """
+    bound_us = bound_days * MICROS_PER_DAY
+    life_us = (bound_days + lateness_days) * MICROS_PER_DAY
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        event_id = key[0]
-        if event_id is None or (isinstance(event_id, float) and np.isnan(event_id)):
-            return
-        event_id = int(event_id)
-        if state.exists:
-            names = [f.name for f in STATE.fields]
-            st = dict(zip(names, state.get))
-            st["conv_ids"] = list(st["conv_ids"] or [])
-            st["conv_us"] = list(st["conv_us"] or [])
-        else:
-            st = {"has_imp": False, "closed": False, "day": None, "prospect_id": None, "offer_id": None,
-                  "propensity": None, "click": None, "ts_us": None, "conv_ids": [], "conv_us": []}
-        out = []
-        if state.hasTimedOut:
-            if st["has_imp"] and not st["closed"]:
-                row, _ = _label(event_id, st, bound_days)
-                out.append(row)
-                st["closed"] = True
-                state.update(tuple(st[f.name] for f in STATE.fields))
-                close_us = st["ts_us"] + (bound_days + lateness_days) * MICROS_PER_DAY
-                state.setTimeoutTimestamp(max(close_us // 1000, state.getCurrentWatermarkMs() + 1))
-            else:
-                state.remove()
-            if out:
-                yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
-            return
-        seen = set(st["conv_ids"])
+        bucket = _Bucket(state.get if state.exists else None)
         late_beyond = 0
-        for pdf in pdfs:
-            kinds = pdf["kind"].to_numpy()
-            imp_rows = np.flatnonzero(kinds == "imp")
-            if len(imp_rows) and not st["has_imp"]:
-                i = int(imp_rows[0])
-                st.update(has_imp=True, day=int(pdf["day"].to_numpy()[i]),
-                          prospect_id=int(pdf["prospect_id"].to_numpy()[i]),
-                          offer_id=pdf["offer_id"].to_numpy()[i], propensity=float(pdf["propensity"].to_numpy()[i]),
-                          click=int(pdf["click"].to_numpy()[i]), ts_us=int(_micros(pdf["ts"].to_numpy()[i:i + 1])[0]))
-            conv_rows = np.flatnonzero(kinds == "conv")
-            if len(conv_rows):
-                ids = pdf["conversion_id"].to_numpy()[conv_rows].astype(np.int64)
-                times = _micros(pdf["converted_at"].to_numpy()[conv_rows])
-                for cid, cu in zip(ids.tolist(), times.tolist()):
-                    if cid in seen:
-                        continue
-                    seen.add(cid)
-                    st["conv_ids"].append(cid)
-                    st["conv_us"].append(cu)
-                    if st["closed"] and st["click"] == 1 and cu > st["ts_us"] + bound_days * MICROS_PER_DAY:
-                        late_beyond += 1
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                kinds = pdf["kind"].to_numpy()
+                imps = np.flatnonzero(kinds == "imp")
+                if len(imps):
+                    bucket.add_impressions(pdf, imps)
+                convs = np.flatnonzero(kinds == "conv")
+                if len(convs):
+                    late_beyond += bucket.add_reports(pdf, convs, bound_us)
+        wm_ms = state.getCurrentWatermarkMs()
+        out = bucket.close_due(wm_ms * 1000, bound_us, life_us)
         if late_beyond:
-            out.append({"kind": "beyond", "event_id": event_id, "n_beyond": late_beyond})
-        if not st["has_imp"] and not st["conv_us"]:
-            return
-        state.update(tuple(st[f.name] for f in STATE.fields))
-        wm = state.getCurrentWatermarkMs()
-        if st["closed"]:
-            pass
-        elif st["has_imp"]:
-            close_us = st["ts_us"] + bound_days * MICROS_PER_DAY
-            state.setTimeoutTimestamp(max(close_us // 1000, wm + 1))
+            out.append({"kind": "beyond", "n_beyond": late_beyond})
+        deadline = bucket.next_deadline_us(bound_us, life_us)
+        if deadline is None:
+            if state.exists:
+                state.remove()
         else:
-            # Reports without their impression wait until an impression older than them
-            # could no longer arrive; then they are orphans.
-            state.setTimeoutTimestamp(max(max(st["conv_us"]) // 1000, wm + 1))
+            state.update(bucket.row())
+            state.setTimeoutTimestamp(max(deadline // 1000, wm_ms + 1))
         if out:
-            yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
+            yield pd.DataFrame(out, columns=_OUT_NAMES)
 
     return step
 
 
 def event_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: DataFrame | None = None) -> DataFrame:
-    """Impressions, conversion reports and heartbeats in one stream of EVENTS rows."""
+    """Impressions, conversion reports and heartbeats in one stream of EVENTS rows.
+
+    Identifier columns that do not apply to a row's kind hold 0 rather than NULL, so that
+    they reach pandas as exact 64-bit integers (a NULL would turn the column into floats).
+    """
     cols = [f.name for f in EVENTS.fields]
+    zero = F.lit(0).cast("long")
     imps = clean_imps.select(F.col("event_id"), F.col("ts").alias("event_time"), F.lit("imp").alias("kind"),
                              "day", "prospect_id", "offer_id", "propensity", "click", "ts",
-                             F.lit(None).cast("long").alias("conversion_id"),
-                             F.lit(None).cast("timestamp").alias("converted_at"))
-    convs = conversions.select("event_id", F.col("converted_at").alias("event_time"), F.lit("conv").alias("kind"),
-                               *[F.lit(None).cast(t).alias(c) for c, t in
-                                 [("day", "int"), ("prospect_id", "long"), ("offer_id", "string"),
-                                  ("propensity", "double"), ("click", "int"), ("ts", "timestamp")]],
-                               "conversion_id", "converted_at")
+                             zero.alias("conversion_id"), F.lit(None).cast("timestamp").alias("converted_at"))
+    convs = conversions.select(F.coalesce(F.col("event_id"), zero).alias("event_id"),
+                               F.col("converted_at").alias("event_time"), F.lit("conv").alias("kind"),
+                               F.lit(0).alias("day"), zero.alias("prospect_id"),
+                               F.lit(None).cast("string").alias("offer_id"),
+                               F.lit(None).cast("double").alias("propensity"), F.lit(0).alias("click"),
+                               F.lit(None).cast("timestamp").alias("ts"),
+                               F.coalesce(F.col("conversion_id"), zero).alias("conversion_id"), "converted_at")
     out = imps.select(*cols).unionByName(convs.select(*cols))
     if heartbeats is not None:
-        hb = heartbeats.select(F.lit(None).cast("long").alias("event_id"), "event_time", F.lit("hb").alias("kind"),
-                               *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVENTS.fields[3:]])
+        hb = heartbeats.select(zero.alias("event_id"), "event_time", F.lit("hb").alias("kind"),
+                               F.lit(0).alias("day"), zero.alias("prospect_id"),
+                               F.lit(None).cast("string").alias("offer_id"),
+                               F.lit(None).cast("double").alias("propensity"), F.lit(0).alias("click"),
+                               F.lit(None).cast("timestamp").alias("ts"), zero.alias("conversion_id"),
+                               F.lit(None).cast("timestamp").alias("converted_at"))
         out = out.unionByName(hb.select(*cols))
     return out
 
@@ -200,16 +240,19 @@ def unclicked_labels(clean_imps: DataFrame) -> DataFrame:
 
 def reward_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: DataFrame | None = None,
                   bound_days: int = CENSOR_DAYS, lateness: str = LATENESS,
-                  lateness_days: int = LATENESS_DAYS) -> DataFrame:
+                  lateness_days: int = LATENESS_DAYS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Label and beyond-bound rows (append mode, event-time timeouts).
 
     ``clean_imps`` must hold each event once (the ingest stream drops repeats). Clicked
-    impressions and the conversion reports go through the stateful operator; unclicked
-    impressions are labelled as they arrive.
+    impressions and the conversion reports go through the stateful operator, keyed by one of
+    ``buckets`` hash buckets of event_id; choose it so that a bucket holds on the order of a
+    thousand open impressions (clicked impressions of bound + lateness days / buckets).
+    Unclicked impressions are labelled as they arrive.
     """
     ship_package(clean_imps.sparkSession)
     events = event_stream(clean_imps.filter(F.col("click") == 1), conversions, heartbeats)
-    stateful = (events.withWatermark("event_time", lateness).groupBy("event_id")
+    bucket = F.pmod(F.xxhash64(F.col("event_id")), F.lit(int(buckets))).alias("bucket")
+    stateful = (events.withWatermark("event_time", lateness).withColumn("bucket", bucket).groupBy("bucket")
                 .applyInPandasWithState(label_events(bound_days, lateness_days), OUTPUT, STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
     return stateful.unionByName(unclicked_labels(clean_imps))
