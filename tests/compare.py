@@ -71,3 +71,9 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-6) -> Non
     exp.sort(key=_key)
     for g, e in zip(got, exp):
         assert all(_close(a, b, tol) for a, b in zip(g, e)), f"row differs:\n spark     {g}\n reference {e}"
+
+
+def same_multiset(a, b) -> bool:
+    """Whether two DataFrames hold the same rows, repeats counted."""
+    from collections import Counter
+    return Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import same_multiset
 from offerflow.operators import policies, sampling
 from offerflow.plans import jobs
 from offerflow.plans.pipeline import Pipeline
@@ -88,7 +89,7 @@ def test_decisions_are_always_eligible_and_cover_every_prospect(spark, sf001, pi
 def test_ucb_with_root_two_is_ucb1(pipe):
     a = policies.decide_ucb(pipe.contexts, pipe.offers, pipe.arm_state, math.sqrt(2.0)).select("prospect_id", "offer_id")
     b = policies.decide_ucb1(pipe.contexts, pipe.offers, pipe.arm_state).select("prospect_id", "offer_id")
-    assert a.exceptAll(b).count() == 0
+    assert same_multiset(a, b)
 
 
 def test_greedy_tries_unplayed_offers_first(pipe):
@@ -115,7 +116,7 @@ def test_thompson_same_seed_same_choices_after_repartition(spark, sf001, pipe):
     post = {r.offer_id: (r.alpha, r.beta) for r in policies.thompson_posterior(pipe.arm_stats_table).collect()}
     a = policies.decide_thompson(pipe.contexts, pipe.offers, post, 3).select("prospect_id", "offer_id")
     b = policies.decide_thompson(pipe.contexts.repartition(13), pipe.offers, post, 3).select("prospect_id", "offer_id")
-    assert a.exceptAll(b).count() == 0
+    assert same_multiset(a, b)
 
 
 def test_sample_clients_is_uniform_and_stable(spark, pipe):
@@ -130,7 +131,7 @@ def test_sample_clients_is_uniform_and_stable(spark, pipe):
     dof = n_keys - 1
     assert chi2 < dof + 3.1 * math.sqrt(2 * dof) + 10
     b = sampling.sample_with_replacement(keys.repartition(7), n, 9)
-    assert a.exceptAll(b).count() == 0
+    assert same_multiset(a, b)
 
 
 def test_assign_uniform_shares_and_propensity(spark, sf001):
