@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerflow.operators.catalog import Offer
@@ -42,3 +42,38 @@ def funnel_report(labelled: DataFrame, offers: list[Offer]) -> DataFrame:
                               ["click_rate", "conversion_rate", "mean_eligible", "delay_mean", "delay_median"]],
                             F.lit(None).cast("int").alias("delay_max"))
     return agg.unionByName(filler)
+
+
+def segment_offer_rates(labelled: DataFrame, offers: list[Offer]) -> DataFrame:
+    """Exposures, click rate and conversion rate per (segment, offer).
+
+    Every catalog offer appears for every segment seen; pairs never shown have 0 exposures
+    and NULL rates. The grid is built from the aggregated segments (a handful of rows), never
+    from the log.
+    """
+    seg = F.coalesce(F.col("segment"), F.lit("unknown")).alias("segment")
+    agg = labelled.groupBy(seg, "offer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(F.col("click").cast("double")).alias("click_rate"),
+        F.avg(F.col("conversion").cast("double")).alias("conversion_rate"))
+    catalog = F.array(*[F.lit(o.offer_id) for o in offers])
+    grid = agg.select("segment").distinct().select("segment", F.explode(catalog).alias("offer_id"))
+    return grid.join(agg, ["segment", "offer_id"], "left").select(
+        "segment", "offer_id", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("exposures"),
+        "click_rate", "conversion_rate")
+
+
+def conversion_delay_profile(labelled: DataFrame, censor_days: int) -> DataFrame:
+    """Converters per offer and delay in days, with the cumulative share known by that delay.
+
+    Shows how much of each offer's conversions a labelling window of ``censor_days`` keeps.
+    The running share is a window over the aggregated (offer, delay) rows only.
+    """
+    g = labelled.filter(F.col("conversion") == 1).groupBy("offer_id", "reward_delay_days") \
+        .agg(F.count(F.lit(1)).alias("converters"))
+    upto = Window.partitionBy("offer_id").orderBy("reward_delay_days") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy("offer_id")
+    return g.select("offer_id", F.col("reward_delay_days").alias("delay_days"),
+                    F.col("converters").cast("long").alias("converters"),
+                    (F.sum("converters").over(upto) / F.sum("converters").over(total)).alias("cumulative_share"),
+                    (F.col("reward_delay_days") <= F.lit(censor_days)).alias("within_window"))

@@ -610,3 +610,15 @@ def funnel_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exposure, click and conversion rates overall, per offer and per segment; converter delays."""
     p = Pipeline(spark, base_dir)
     return rep_ops.funnel_report(p.labelled, p.offers)
+
+
+def segment_offer_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exposures, click and conversion rates per segment and offer, never-shown pairs included."""
+    p = Pipeline(spark, base_dir)
+    return rep_ops.segment_offer_rates(p.labelled, p.offers)
+
+
+def conversion_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Converters per offer by delay in days and the share a 14-day labelling window keeps."""
+    p = Pipeline(spark, base_dir)
+    return rep_ops.conversion_delay_profile(p.labelled, ingest.CENSOR_DAYS)

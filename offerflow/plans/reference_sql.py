@@ -441,6 +441,26 @@ FROM checked
 WHERE offer_id NOT IN (SELECT upper(trim(offer_id)) FROM offers) OR NOT list_contains(allowed, offer_id)"""
 
 
+SEGMENT_OFFER_RATES_SQL = _with(_CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED) + """,
+agg AS (
+  SELECT coalesce(segment, 'unknown') AS segment, offer_id, count(*) AS n, avg(click) AS click_rate,
+         avg(conversion) AS conversion_rate
+  FROM labelled GROUP BY 1, 2
+),
+grid AS (SELECT s.segment, upper(trim(o.offer_id)) AS offer_id FROM (SELECT DISTINCT segment FROM agg) s, offers o)
+SELECT g.segment, g.offer_id, coalesce(a.n, 0) AS exposures, a.click_rate, a.conversion_rate
+FROM grid g LEFT JOIN agg a USING (segment, offer_id)"""
+
+CONVERSION_DELAY_PROFILE_SQL = _with(_CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED) + """,
+g AS (SELECT offer_id, reward_delay_days, count(*) AS converters FROM labelled WHERE conversion = 1 GROUP BY 1, 2)
+SELECT offer_id, reward_delay_days AS delay_days, converters,
+       sum(converters) OVER (PARTITION BY offer_id ORDER BY reward_delay_days
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(converters) OVER (PARTITION BY offer_id) AS cumulative_share,
+       reward_delay_days <= 14 AS within_window
+FROM g"""
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -475,4 +495,6 @@ QUERIES = {
     "attach_offer": ATTACH_OFFER_SQL,
     "best_offer_by_segment": BEST_OFFER_BY_SEGMENT_SQL,
     "audit_guardrail_breaches": AUDIT_GUARDRAIL_BREACHES_SQL,
+    "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
+    "conversion_delay_profile": CONVERSION_DELAY_PROFILE_SQL,
 }
