@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, MultilayerPerceptronClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -52,24 +53,29 @@ def fit_perceptron(train: DataFrame, n_inputs: int, hidden: tuple[int, ...] = (8
     weights with the lowest log loss on a validation slice of the training rows are kept.
     """
     u = keyed_uniform(f"validation:{seed}", "event_id")
-    fit_rows = train.filter(u >= F.lit(validation_share))
-    valid = train.filter(u < F.lit(validation_share))
+    # Every step reads the rows again: keep them on the executors (spilling to disk) meanwhile.
+    fit_rows = train.filter(u >= F.lit(validation_share)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = train.filter(u < F.lit(validation_share)).persist(StorageLevel.MEMORY_AND_DISK)
     layers = [n_inputs, *hidden, 2]
     best, best_loss, weights, stale = None, float("inf"), None, 0
-    for _ in range(max_steps):
-        mlp = MultilayerPerceptronClassifier(featuresCol="x", labelCol="label", layers=layers,
-                                             maxIter=step_iter, seed=seed, blockSize=512)
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        model = mlp.fit(fit_rows)
-        weights = model.weights
-        loss = log_loss(model, valid)
-        if loss < best_loss - 1e-7:
-            best, best_loss, stale = model, loss, 0
-        else:
-            stale += 1
-            if stale >= patience:
-                break
+    try:
+        for _ in range(max_steps):
+            mlp = MultilayerPerceptronClassifier(featuresCol="x", labelCol="label", layers=layers,
+                                                 maxIter=step_iter, seed=seed, blockSize=512)
+            if weights is not None:
+                mlp.setInitialWeights(weights)
+            model = mlp.fit(fit_rows)
+            weights = model.weights
+            loss = log_loss(model, valid)
+            if loss < best_loss - 1e-7:
+                best, best_loss, stale = model, loss, 0
+            else:
+                stale += 1
+                if stale >= patience:
+                    break
+    finally:
+        fit_rows.unpersist()
+        valid.unpersist()
     return best
 
 
