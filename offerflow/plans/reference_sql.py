@@ -145,10 +145,10 @@ FROM long GROUP BY "column\""""
 PROFILE_INTEGRITY_SQL = """
 WITH full_groups AS (SELECT count(*) AS c FROM prospects GROUP BY ALL_COLUMNS_PLACEHOLDER),
 content_groups AS (SELECT count(*) AS c FROM prospects GROUP BY CONTENT_COLUMNS_PLACEHOLDER)
-SELECT (SELECT count(*) FROM prospects) AS rows, 22 AS columns_raw,
-       (SELECT sum(c - 1) FROM full_groups) AS duplicate_rows,
-       (SELECT sum(c - 1) FROM content_groups) AS duplicate_content,
-       (SELECT sum(NULL_CELLS_PLACEHOLDER) FROM prospects) AS missing_cells
+SELECT (SELECT count(*) FROM prospects) AS rows, CAST(22 AS INTEGER) AS columns_raw,
+       (SELECT CAST(sum(c - 1) AS BIGINT) FROM full_groups) AS duplicate_rows,
+       (SELECT CAST(sum(c - 1) AS BIGINT) FROM content_groups) AS duplicate_content,
+       (SELECT CAST(sum(NULL_CELLS_PLACEHOLDER) AS BIGINT) FROM prospects) AS missing_cells
 """
 _PROSPECT_COLUMNS = ["prospect_id", "age", "job", "marital", "education", '"default"', "housing", "loan",
                      "contact", "month", "day_of_week", "duration", "campaign", "pdays", "previous",
@@ -185,7 +185,7 @@ FROM labelled"""
 
 ARM_STATS_SQL = _with(_CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED) + """
 SELECT upper(trim(o.offer_id)) AS offer_id, o.arm_index, count(l.event_id) AS n,
-       coalesce(sum(l.conversion), 0) AS successes,
+       CAST(coalesce(sum(l.conversion), 0) AS BIGINT) AS successes,
        CASE WHEN count(l.event_id) = 0 THEN 0.0 ELSE coalesce(sum(l.conversion), 0) / count(l.event_id) END AS mean
 FROM offers o LEFT JOIN labelled l ON l.offer_id = upper(trim(o.offer_id))
 GROUP BY 1, 2"""
@@ -200,7 +200,7 @@ grid AS (
   FROM (VALUES ('available'), ('matured')) m(mode), range(0, 90) d(day), offers o
 )
 SELECT g.mode, CAST(g.day AS INTEGER) AS day, g.offer_id, count(k.known_day) AS n,
-       coalesce(sum(k.conversion), 0) AS successes,
+       CAST(coalesce(sum(k.conversion), 0) AS BIGINT) AS successes,
        CASE WHEN count(k.known_day) = 0 THEN 0.0 ELSE coalesce(sum(k.conversion), 0) / count(k.known_day) END AS mean
 FROM grid g LEFT JOIN known k ON k.mode = g.mode AND k.offer_id = g.offer_id AND k.known_day <= g.day
 GROUP BY 1, 2, 3"""
@@ -414,7 +414,7 @@ per_imp AS (
   JOIN catalog c ON c.offer_id = b.best_offer
 ),
 counts AS (SELECT segment, best_offer, arm_index, count(*) AS c FROM per_imp GROUP BY 1, 2, 3)
-SELECT segment, arg_max(best_offer, (c, -arm_index)) AS offer_id, sum(c) AS n,
+SELECT segment, arg_max(best_offer, (c, -arm_index)) AS offer_id, CAST(sum(c) AS BIGINT) AS n,
        max(c) / sum(c) AS share
 FROM counts GROUP BY segment"""
 
