@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.operators import drift as drift_ops
+from offerflow.operators import joins
 from offerflow.plans.pipeline import DEFAULT_POLICY_VERSION, Pipeline
 from offerflow.sources.tables import table_path
 from offerflow.streaming import drift as stream_drift_ops
@@ -68,6 +69,11 @@ class StreamRun:
         stream_reward_ops.drain(self.spark, hb, last, run)
         return out
 
+    @cached_property
+    def hot_prospects(self) -> list:
+        """Prospects holding a large share of the impressions ingested so far (a bounded list)."""
+        return joins.hot_keys(stream_ingest_ops.clean_rows(self.spark, self.ingested), "prospect_id")
+
     @cached_property
     def contexts(self) -> DataFrame:
         return self.p.stage("contexts", self.p.contexts.select("prospect_id", "features"))
@@ -98,7 +104,7 @@ def stream_linear_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     run = StreamRun(spark, base_dir, "stream_linear_stats")
     out = run.path("linear_stats")
     stream_stats_ops.start_linear_stats(spark, run.rewards, run.contexts, run.p.offers, out,
-                                        run.checkpoint("linear_stats"))
+                                        run.checkpoint("linear_stats"), hot_prospects=run.hot_prospects)
     return stream_stats_ops.latest_snapshot(spark, out).select("offer_id", "n", "a", "b", "theta")
 
 
@@ -112,7 +118,7 @@ def stream_drift(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFram
     edges, ref_shares = stream_drift_ops.frozen_reference(windowed, bins)
     out = run.path("drift")
     stream_drift_ops.start_drift(spark, run.ingested, run.contexts, edges, ref_shares, m, out,
-                                 run.checkpoint("drift"), bins)
+                                 run.checkpoint("drift"), bins, hot_prospects=run.hot_prospects)
     return stream_stats_ops.latest_snapshot(spark, out).select("day", "feature", "n", "psi", "alert")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.functions.columns import log_day
-from offerflow.operators import drift
+from offerflow.operators import drift, joins
 from offerflow.operators.features import FEATURE_NAMES
 from offerflow.streaming import ingest as stream_ingest
 from offerflow.streaming.runner import file_stream, run_available
@@ -42,8 +42,11 @@ def binned_cells(stream: DataFrame, edges_by_feature: dict[str, list[float]]) ->
 
 def start_drift(spark: SparkSession, ingested_dir: str, contexts: DataFrame, edges: DataFrame,
                 reference_shares: DataFrame, first_day: float, out_dir: str, checkpoint: str,
-                bins: int = 10, max_files_per_trigger: int | None = None):
-    """Run the daily drift stream over what the ingest sink holds now."""
+                bins: int = 10, max_files_per_trigger: int | None = None, hot_prospects: list | None = None):
+    """Run the daily drift stream over what the ingest sink holds now.
+
+    ``hot_prospects`` are joined to their contexts by broadcast, as in the batch jobs.
+    """
     edge_rows = edges.limit(len(FEATURE_NAMES) + 1).collect()
     frozen = {r.feature: list(r.edges) for r in edge_rows}
     ref = reference_shares.collect()
@@ -51,7 +54,8 @@ def start_drift(spark: SparkSession, ingested_dir: str, contexts: DataFrame, edg
 
     imps = file_stream(spark, ingested_dir, stream_ingest.ingested_schema(), max_files_per_trigger) \
         .filter((F.col("status") == "clean") & (F.col("day") >= F.lit(first_day)))
-    joined = imps.select("prospect_id", "ts").join(contexts.select("prospect_id", "features"), "prospect_id")
+    joined = joins.split_hot_join(imps.select("prospect_id", "ts"), contexts.select("prospect_id", "features"),
+                                  "prospect_id", "inner", keys=hot_prospects or [])
     counts = binned_cells(joined, frozen).groupBy("day", "feature", "bin").agg(F.count(F.lit(1)).alias("cnt"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

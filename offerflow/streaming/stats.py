@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerflow.operators import policies
+from offerflow.operators import joins, policies
 from offerflow.operators.catalog import Offer, offers_frame
 from offerflow.streaming import rewards as stream_rewards
 from offerflow.streaming.runner import file_stream, run_available
@@ -56,10 +56,16 @@ def start_arm_stats(spark: SparkSession, rewards_dir: str, offers: list[Offer],
 
 
 def start_linear_stats(spark: SparkSession, rewards_dir: str, contexts: DataFrame, offers: list[Offer],
-                       out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Ridge sums per offer over labels joined to their contexts (a stream-static join)."""
+                       out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                       hot_prospects: list | None = None):
+    """Ridge sums per offer over labels joined to their contexts (a stream-static join).
+
+    ``hot_prospects`` (keys known to hold a large share of the log) are joined against a
+    broadcast of their few context rows, so no task receives all of a hot key's rows.
+    """
     labelled = label_stream(spark, rewards_dir, max_files_per_trigger).select("prospect_id", "offer_id", "conversion")
-    joined = labelled.join(contexts.select("prospect_id", "features"), "prospect_id")
+    joined = joins.split_hot_join(labelled, contexts.select("prospect_id", "features"), "prospect_id", "inner",
+                                  keys=hot_prospects or [])
     sums = policies.linear_sums(joined)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -160,3 +160,54 @@ def test_stream_decisions_equal_batch_across_restarts(spark, base, tmp_path):
     assert len(audit_ids) == len(set(audit_ids)) == len(expected)
     rejected = stream_serving.rejected(spark, out).select("request_id").collect()
     assert len(rejected) == len({r.request_id for r in rejected})
+
+
+def test_stream_linear_stats_equal_batch_on_stream_labels(spark, base, tmp_path):
+    from offerflow.operators import policies
+    p = Pipeline(spark, base, "test")
+    ingested, out = str(tmp_path / "ingested"), str(tmp_path / "rewards")
+    stream_ingest.start_ingest(spark, f"{base}/impressions.parquet", p.offers, ingested, str(tmp_path / "ck_i"))
+    hb = str(tmp_path / "hb")
+
+    def run():
+        stream_rewards.start_rewards(spark, ingested, f"{base}/conversions.parquet", hb, out, str(tmp_path / "ck_r"))
+
+    run()
+    last = p.tables.impressions.agg(F.max("ts")).first()[0]
+    stream_rewards.drain(spark, hb, last + dt.timedelta(days=60), run)
+    contexts = p.contexts.select("prospect_id", "features")
+    hot = [r.prospect_id for r in stream_ingest.clean_rows(spark, ingested).groupBy("prospect_id").count()
+           .orderBy(F.desc("count")).limit(1).collect()]
+    snaps = str(tmp_path / "lin")
+    stream_stats.start_linear_stats(spark, out, contexts, p.offers, snaps, str(tmp_path / "ck_l"),
+                                    max_files_per_trigger=2, hot_prospects=hot)
+    got = {r.offer_id: r for r in stream_stats.latest_snapshot(spark, snaps).collect()}
+    joined = spark.read.parquet(out).filter(F.col("kind") == "label") \
+        .select("prospect_id", "offer_id", "conversion").join(contexts, "prospect_id")
+    expected = {r.offer_id: r for r in policies.solve_linear(policies.linear_stats(joined, p.offers))
+                .select("offer_id", "n", "theta").join(policies.linear_stats(joined, p.offers).select(
+                    "offer_id", "a", "b"), "offer_id").collect()}
+    assert set(got) == set(expected)
+    for oid, r in got.items():
+        e = expected[oid]
+        assert r.n == e.n
+        assert r.a == pytest.approx(e.a) and r.b == pytest.approx(e.b) and r.theta == pytest.approx(e.theta)
+
+
+def test_stream_drift_equals_batch_psi_per_day(spark, base):
+    from offerflow.operators import drift
+    from offerflow.plans import stream_jobs
+    got = {(r.day, r.feature): r for r in stream_jobs.stream_drift(spark, base).collect()}
+    p = Pipeline(spark, base, "test")
+    m = drift.median_day(p.clean_impressions)
+    log = p.join_contexts(p.clean_impressions.select("event_id", "prospect_id", "day", "ts")) \
+        .withColumn("window", drift.window_column(m)).cache()
+    ref = log.filter(F.col("window") == "reference")
+    days = sorted({d for d, _ in got})
+    assert days and min(days) >= m
+    for d in days[:2] + days[-1:]:
+        cur = log.filter((F.col("window") == "current") & (F.col("day") == d))
+        expected = {r.feature: r.psi for r in drift.feature_psi(ref.unionByName(cur)).collect()}
+        for feature, psi in expected.items():
+            assert got[(d, feature)].psi == pytest.approx(psi, rel=1e-9, abs=1e-12)
+            assert got[(d, feature)].n == cur.count()
