@@ -18,6 +18,7 @@ from offerflow.operators import requests as req_ops
 from offerflow.operators import retrieval as retr_ops
 from offerflow.operators import catalog, evaluation, features, ingest, neural, policies, sampling
 from offerflow.plans.pipeline import Pipeline
+from offerflow.sources import cases as case_io
 from offerflow.sources import store
 
 
@@ -76,6 +77,14 @@ def label_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*ingest.LABEL_COLUMNS)
 
 
+def cases_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evaluation cases written as JSON Lines and read back with their declared schema."""
+    p = Pipeline(spark, base_dir, "cases_roundtrip")
+    path = f"{p.run_dir}/cases"
+    case_io.write_cases(p.tables.golden_cases, path)
+    return case_io.read_cases(spark, path)
+
+
 def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reward table written partitioned by day and read back with its declared schema."""
     p = Pipeline(spark, base_dir, "table_roundtrip")

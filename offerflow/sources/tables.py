@@ -27,3 +27,15 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema, sep: str = ";") -> DataFrame:
+    """A delimited file with a header, read with an explicit schema (no inference pass).
+
+    Column names with dots (``emp.var.rate``) are renamed with underscores, since Spark reads
+    an unquoted dot as field access. The schema's fields are matched to the file's columns by
+    position. Malformed rows fail the read rather than turning into NULLs.
+    """
+    raw = (spark.read.option("header", True).option("sep", sep).option("mode", "FAILFAST")
+           .option("enforceSchema", True).schema(schema).csv(path))
+    return raw.toDF(*[c.replace(".", "_") for c in raw.columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -88,3 +89,38 @@ def test_leakage_density_matches_numpy(pipe):
                 dens = np.mean(np.exp(-((r.grid - d) / 100.0) ** 2 / 2) / (100.0 * math.sqrt(2 * math.pi)))
                 assert r.density == pytest.approx(dens, rel=1e-9)
                 assert r.median_duration == pytest.approx(float(np.median(d)))
+
+
+def test_raw_csv_reads_with_explicit_schema_and_renames_dots(spark, pipe, tmp_path):
+    from offerflow.schemas import PROSPECTS
+    from offerflow.sources.tables import read_raw_csv
+    rows = pipe.tables.prospects.limit(50).collect()
+    header = [f.name.replace("_rate", ".rate").replace("_idx", ".idx") if f.name in
+              ("emp_var_rate", "cons_price_idx", "cons_conf_idx") else f.name for f in PROSPECTS.fields]
+    header = [h.replace("emp_var.rate", "emp.var.rate").replace("cons_price.idx", "cons.price.idx")
+              .replace("cons_conf.idx", "cons.conf.idx") for h in header]
+    path = tmp_path / "base.csv"
+    with open(path, "w") as f:
+        f.write(";".join(header) + "\n")
+        for r in rows:
+            f.write(";".join("" if v is None else str(v) for v in r) + "\n")
+    dotted = [f.name.replace("_", ".") if f.name in ("emp_var_rate", "cons_price_idx", "cons_conf_idx")
+              else f.name for f in PROSPECTS.fields]
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip(dotted, PROSPECTS.fields)])
+    back = read_raw_csv(spark, str(path), schema)
+    assert back.columns == [f.name for f in PROSPECTS.fields]
+    got = back.collect()
+    assert len(got) == len(rows)
+    for a, b in zip(got, rows):
+        assert a.prospect_id == b.prospect_id and a.emp_var_rate == b.emp_var_rate and a.age == b.age
+
+
+def test_cases_roundtrip_is_exact(spark, sf001):
+    back = jobs.cases_roundtrip(spark, sf001)
+    original = Pipeline(spark, sf001, "t").tables.golden_cases
+    assert back.schema == original.schema
+
+    def canonical(df):
+        return sorted(json.dumps(r.asDict(recursive=True), sort_keys=True) for r in df.collect())
+    assert canonical(back) == canonical(original)
