@@ -43,12 +43,27 @@ def feature_long(df: DataFrame, names: list[str] = FEATURE_NAMES) -> DataFrame:
 
 
 def reference_edges(counts: DataFrame, bins: int = 10) -> DataFrame:
-    """Inner edges per feature: exact quantiles at 1/bins .. (bins-1)/bins of the reference."""
+    """Inner edges per feature: exact interpolated quantiles at 1/bins .. (bins-1)/bins.
+
+    The aggregate keeps one entry per distinct value of a feature in the reference window,
+    which is small for these features; see ``approximate_edges`` for features with very many
+    distinct values.
+    """
     probs = [i / bins for i in range(1, bins)]
     ref = counts.filter(F.col("window") == "reference")
     return ref.groupBy("feature").agg(F.percentile("value", probs, F.col("cnt")).alias("edges"))
 
 
+def approximate_edges(windowed: DataFrame, bins: int = 10, accuracy: int = 10000) -> DataFrame:
+    """Inner edges from ``percentile_approx`` over the reference rows: bounded memory per
+    feature whatever the number of distinct values; edges are observed values, not interpolated."""
+    probs = [i / bins for i in range(1, bins)]
+    cells = F.array(*[F.struct(F.lit(n).alias("feature"), F.get(F.col("features"), i).alias("value"))
+                      for i, n in enumerate(FEATURE_NAMES)])
+    ref = windowed.filter(F.col("window") == "reference").select(F.inline(cells))
+    return ref.groupBy("feature").agg(F.percentile_approx("value", probs, int(accuracy)).alias("edges"))
+
+
 def bin_shares(counts: DataFrame, edges: DataFrame, bins: int = 10) -> DataFrame:
     """Share of each window in each bin (bin = number of inner edges <= value), zero-filled."""
     binned = counts.join(F.broadcast(edges), "feature").withColumn(
@@ -70,10 +85,11 @@ def psi_from_shares(shares: DataFrame, key: str = "bin") -> DataFrame:
     return both.groupBy("feature").agg(F.sum((c - r) * F.ln(c / r)).alias("psi"))
 
 
-def feature_psi(windowed: DataFrame, bins: int = 10) -> DataFrame:
+def feature_psi(windowed: DataFrame, bins: int = 10, approx_accuracy: int | None = None) -> DataFrame:
+    """PSI per feature; ``approx_accuracy`` switches the edges to ``approximate_edges``."""
     counts = feature_long(windowed)
-    shares = bin_shares(counts, reference_edges(counts, bins), bins)
-    return psi_from_shares(shares)
+    edges = approximate_edges(windowed, bins, approx_accuracy) if approx_accuracy else reference_edges(counts, bins)
+    return psi_from_shares(bin_shares(counts, edges, bins))
 
 
 def flag_drift(windowed: DataFrame) -> DataFrame:

@@ -60,3 +60,11 @@ def test_flag_drift_sees_a_shift_in_a_rare_flag(spark):
     # Quantile bins cannot see it: every inner edge of the reference is 0, so 0 and 1 share a bin.
     quantile_psi = {r.feature: r.psi for r in drift.feature_psi(df).collect()}
     assert quantile_psi[FLAG_FEATURES[-1]] == pytest.approx(0.0, abs=1e-12)
+
+
+def test_approximate_edges_stay_close(windowed):
+    exact = {r.feature: r.psi for r in drift.feature_psi(windowed).collect()}
+    approx = {r.feature: r.psi for r in drift.feature_psi(windowed, approx_accuracy=100000).collect()}
+    assert set(exact) == set(approx)
+    for f in exact:
+        assert approx[f] == pytest.approx(exact[f], abs=0.02)
