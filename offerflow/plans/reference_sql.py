@@ -461,6 +461,103 @@ SELECT offer_id, reward_delay_days AS delay_days, converters,
 FROM g"""
 
 
+# Ridge fit per offer on the labelled log joined to contexts: A = I + sum x x^T and b = sum r x
+# with x the eleven features and a trailing 1, then theta = A^-1 b by Gauss-Jordan elimination
+# on [A | b], one pivot step per common table expression (A is positive definite).
+_DIM = 12
+
+
+def _gauss_jordan_steps() -> str:
+    steps = []
+    for k in range(_DIM):
+        steps.append(f"""
+gj{k + 1} AS (
+  SELECT g.offer_id, g.i, g.j,
+         CASE WHEN g.i = {k} THEN g.v / p.v ELSE g.v - f.v * r.v / p.v END AS v
+  FROM gj{k} g
+  JOIN gj{k} p ON p.offer_id = g.offer_id AND p.i = {k} AND p.j = {k}
+  JOIN gj{k} r ON r.offer_id = g.offer_id AND r.i = {k} AND r.j = g.j
+  JOIN gj{k} f ON f.offer_id = g.offer_id AND f.i = g.i AND f.j = {k}
+)""")
+    return ",".join(steps)
+
+
+_RIDGE = """
+fitlog AS (
+  SELECT l.event_id, l.offer_id, l.conversion, l.propensity, l.policy_version, f.segment, f.prospect_id,
+         list_concat(f.x, [1.0]) AS x
+  FROM labelled l JOIN feats f ON f.prospect_id = l.prospect_id
+),
+counts AS (SELECT offer_id, count(*) AS n FROM fitlog GROUP BY offer_id),
+gram AS (
+  SELECT offer_id, ti.i, tj.j, sum(x[ti.i + 1] * x[tj.j + 1]) AS s
+  FROM fitlog, range(12) ti(i), range(12) tj(j) GROUP BY offer_id, ti.i, tj.j
+),
+rx AS (SELECT offer_id, ti.i, sum(conversion * x[ti.i + 1]) AS s FROM fitlog, range(12) ti(i) GROUP BY offer_id, ti.i),
+acells AS (
+  SELECT c.offer_id, ti.i, tj.j, coalesce(g.s, 0) + CASE WHEN ti.i = tj.j THEN 1.0 ELSE 0.0 END AS v
+  FROM catalog c, range(12) ti(i), range(12) tj(j)
+  LEFT JOIN gram g ON g.offer_id = c.offer_id AND g.i = ti.i AND g.j = tj.j
+),
+bcells AS (
+  SELECT c.offer_id, ti.i, coalesce(r.s, 0.0) AS v
+  FROM catalog c, range(12) ti(i) LEFT JOIN rx r ON r.offer_id = c.offer_id AND r.i = ti.i
+),
+gj0 AS (SELECT offer_id, i, j, v FROM acells UNION ALL SELECT offer_id, i, 12 AS j, v FROM bcells),
+""" + _gauss_jordan_steps() + """,
+theta AS (SELECT offer_id, list(v ORDER BY i) AS theta FROM gj12 WHERE j = 12 GROUP BY offer_id),
+scored AS (
+  SELECT f.prospect_id, c.offer_id, c.arm_index, list_dot_product(t.theta, list_concat(f.x, [1.0])) AS score
+  FROM feats f CROSS JOIN catalog c JOIN theta t ON t.offer_id = c.offer_id
+),
+target AS (
+  SELECT s.prospect_id, arg_max(s.offer_id, (s.score, -s.arm_index)) AS offer_id,
+         arg_max(s.arm_index, (s.score, -s.arm_index)) AS arm_index, max(s.score) AS score
+  FROM scored s JOIN elig e ON e.prospect_id = s.prospect_id AND list_contains(e.eligible, s.offer_id)
+  GROUP BY s.prospect_id
+),
+ope AS (
+  SELECT l.*, t.offer_id AS target, CASE WHEN t.offer_id = l.offer_id THEN 1.0 / l.propensity ELSE 0.0 END AS w
+  FROM fitlog l JOIN target t ON t.prospect_id = l.prospect_id
+)"""
+
+_OPE_COLUMNS = """count(*) AS n, avg(conversion) AS logged_value, avg(w * conversion) AS ips,
+       CASE WHEN sum(w) = 0 THEN 0.0 ELSE sum(w * conversion) / sum(w) END AS snips,
+       avg(CASE WHEN target = offer_id THEN 1.0 ELSE 0.0 END) AS match_rate"""
+
+_RIDGE_WITH = _with(_VALID, _FUNNEL, _CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED, _RIDGE)
+
+LINEAR_STATS_SQL = _RIDGE_WITH + """
+SELECT c.offer_id, coalesce(n.n, 0) AS n,
+       (SELECT list(v ORDER BY i, j) FROM acells a WHERE a.offer_id = c.offer_id) AS a,
+       (SELECT list(v ORDER BY i) FROM bcells b WHERE b.offer_id = c.offer_id) AS b
+FROM catalog c LEFT JOIN counts n USING (offer_id)"""
+
+FIT_LINEAR_POLICY_SQL = _RIDGE_WITH + """
+SELECT 'linear-frozen' AS policy_version, c.offer_id, c.arm_index, coalesce(n.n, 0) AS n, t.theta
+FROM catalog c JOIN theta t USING (offer_id) LEFT JOIN counts n USING (offer_id)"""
+
+DECIDE_LINEAR_SQL = _RIDGE_WITH + """
+SELECT prospect_id, offer_id, arm_index, score FROM target"""
+
+OFF_POLICY_VALUE_SQL = _RIDGE_WITH + """
+SELECT policy_version, """ + _OPE_COLUMNS + """ FROM ope GROUP BY policy_version"""
+
+SEGMENT_POLICY_VALUE_SQL = _RIDGE_WITH + """
+SELECT segment, """ + _OPE_COLUMNS + """ FROM ope GROUP BY segment"""
+
+MODEL_VALUE_SQL = _RIDGE_WITH + """,
+valued_log AS (
+  SELECT o.conversion, tv.value AS policy_value, b.best_value
+  FROM ope o JOIN valued tv ON tv.prospect_id = o.prospect_id AND tv.offer_id = o.target
+  JOIN best b ON b.prospect_id = o.prospect_id
+)
+SELECT count(*) AS n, avg(conversion) AS logged_value, avg(policy_value) AS policy_value,
+       avg(best_value) AS optimal_value,
+       CASE WHEN avg(conversion) = 0 THEN 0.0 ELSE avg(policy_value) / avg(conversion) - 1 END AS lift
+FROM valued_log"""
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -495,6 +592,12 @@ QUERIES = {
     "attach_offer": ATTACH_OFFER_SQL,
     "best_offer_by_segment": BEST_OFFER_BY_SEGMENT_SQL,
     "audit_guardrail_breaches": AUDIT_GUARDRAIL_BREACHES_SQL,
+    "linear_stats": LINEAR_STATS_SQL,
+    "fit_linear_policy": FIT_LINEAR_POLICY_SQL,
+    "decide_linear": DECIDE_LINEAR_SQL,
+    "off_policy_value": OFF_POLICY_VALUE_SQL,
+    "segment_policy_value": SEGMENT_POLICY_VALUE_SQL,
+    "model_value": MODEL_VALUE_SQL,
     "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
     "conversion_delay_profile": CONVERSION_DELAY_PROFILE_SQL,
 }
