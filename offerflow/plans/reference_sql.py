@@ -558,6 +558,72 @@ SELECT count(*) AS n, avg(conversion) AS logged_value, avg(policy_value) AS poli
 FROM valued_log"""
 
 
+# Drift between the halves of the log: windows by the median day of the clean impressions,
+# edges from interpolated quantiles of the reference window, a value's bin = the number of
+# inner edges at or below it, shares floored at 1e-6.
+_FEATURE_NAMES_SQL = ("['age', 'previous', 'emp_var_rate', 'euribor3m', 'cons_conf_idx', 'pdays_contacted', "
+                      "'poutcome_success', 'contact_cellular', 'university_degree', 'white_collar', 'senior']")
+
+_DRIFT = """
+windowed AS (
+  SELECT CASE WHEN l.day < (SELECT quantile_cont(day, 0.5) FROM clean) THEN 'reference' ELSE 'current' END
+           AS wnd, l.conversion, f.x
+  FROM labelled l JOIN feats f ON f.prospect_id = l.prospect_id
+),
+cells AS (SELECT wnd, t.k AS fi, x[t.k + 1] AS value FROM windowed, range(11) t(k)),
+edges AS (
+  SELECT fi, quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS e
+  FROM cells WHERE wnd = 'reference' GROUP BY fi
+),
+binned AS (
+  SELECT c.wnd, c.fi, len(list_filter(e.e, lambda q: q <= c.value)) AS bin
+  FROM cells c JOIN edges e USING (fi)
+),
+sizes AS (SELECT wnd, fi, count(*) AS size FROM cells GROUP BY 1, 2),
+per_bin AS (SELECT wnd, fi, bin, count(*) AS n FROM binned GROUP BY 1, 2, 3),
+shares AS (
+  SELECT s.wnd, s.fi, b.bin, greatest(coalesce(p.n, 0) / s.size, 1e-6) AS share
+  FROM sizes s CROSS JOIN range(10) b(bin) LEFT JOIN per_bin p ON p.wnd = s.wnd AND p.fi = s.fi AND p.bin = b.bin
+),
+psi AS (
+  SELECT r.fi, sum((c.share - r.share) * ln(c.share / r.share)) AS psi
+  FROM shares r JOIN shares c ON c.fi = r.fi AND c.bin = r.bin AND r.wnd = 'reference' AND c.wnd = 'current'
+  GROUP BY r.fi
+)"""
+
+_DRIFT_WITH = _with(_VALID, _FUNNEL, _CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED, _DRIFT)
+
+FEATURE_PSI_SQL = _DRIFT_WITH + """
+SELECT """ + _FEATURE_NAMES_SQL + """[fi + 1] AS feature, psi FROM psi"""
+
+FLAG_DRIFT_SQL = _DRIFT_WITH + """,
+ones AS (SELECT wnd, fi, avg(value) AS p1 FROM cells WHERE fi >= 5 GROUP BY 1, 2),
+both_windows AS (
+  SELECT r.fi, greatest(r.p1, 1e-6) AS r1, greatest(c.p1, 1e-6) AS c1,
+         greatest(1 - r.p1, 1e-6) AS r0, greatest(1 - c.p1, 1e-6) AS c0
+  FROM ones r JOIN ones c ON c.fi = r.fi AND r.wnd = 'reference' AND c.wnd = 'current'
+)
+SELECT """ + _FEATURE_NAMES_SQL + """[fi + 1] AS feature, r1 AS reference_share, c1 AS current_share,
+       (c1 - r1) * ln(c1 / r1) + (c0 - r0) * ln(c0 / r0) AS psi,
+       (c1 - r1) * ln(c1 / r1) + (c0 - r0) * ln(c0 / r0) >= 0.10 AS drifted
+FROM both_windows"""
+
+DRIFT_MONITORING_SQL = _DRIFT_WITH + """,
+rates AS (
+  SELECT avg(conversion) FILTER (WHERE wnd = 'reference') AS r,
+         avg(conversion) FILTER (WHERE wnd = 'current') AS c
+  FROM windowed
+),
+rows_out AS (
+  SELECT """ + _FEATURE_NAMES_SQL + """[fi + 1] AS feature, psi AS value, psi >= 0.10 AS drifted FROM psi
+  UNION ALL
+  SELECT 'reward', CASE WHEN coalesce(r, 0) = 0 THEN 0.0 ELSE (coalesce(c, 0) - r) / r END,
+         abs(CASE WHEN coalesce(r, 0) = 0 THEN 0.0 ELSE (coalesce(c, 0) - r) / r END) >= 0.30
+  FROM rates
+)
+SELECT feature, value, drifted, (SELECT max(psi) >= 0.25 FROM psi) AS data_alert FROM rows_out"""
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -598,6 +664,9 @@ QUERIES = {
     "off_policy_value": OFF_POLICY_VALUE_SQL,
     "segment_policy_value": SEGMENT_POLICY_VALUE_SQL,
     "model_value": MODEL_VALUE_SQL,
+    "feature_psi": FEATURE_PSI_SQL,
+    "flag_drift": FLAG_DRIFT_SQL,
+    "drift_monitoring": DRIFT_MONITORING_SQL,
     "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
     "conversion_delay_profile": CONVERSION_DELAY_PROFILE_SQL,
 }
