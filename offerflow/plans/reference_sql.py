@@ -624,6 +624,44 @@ rows_out AS (
 SELECT feature, value, drifted, (SELECT max(psi) >= 0.25 FROM psi) AS data_alert FROM rows_out"""
 
 
+# Context-free policies from arm statistics over the labelled log; an unplayed offer scores
+# +infinity; ties go to the lowest arm index.
+_ARMS = """
+arms AS (
+  SELECT c.offer_id, c.arm_index, count(l.event_id) AS n, coalesce(sum(l.conversion), 0) AS s
+  FROM catalog c LEFT JOIN labelled l ON l.offer_id = c.offer_id GROUP BY 1, 2
+),
+arm_state AS (
+  SELECT offer_id, arm_index, n, s, CASE WHEN n = 0 THEN 0.0 ELSE s / n END AS mean,
+         (SELECT sum(n) + 1 FROM arms) AS t
+  FROM arms
+)"""
+
+_ARMS_WITH = _with(_VALID, _FUNNEL, _CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED, _ARMS)
+
+
+def _context_free_choice(score_sql: str, with_score: bool) -> str:
+    score_col = ", max(score) AS score" if with_score else ""
+    return _ARMS_WITH + f""",
+armed AS (SELECT offer_id, arm_index, {score_sql} AS score FROM arm_state)
+SELECT e.prospect_id, arg_max(a.offer_id, (a.score, -a.arm_index)) AS offer_id{score_col}
+FROM elig e JOIN armed a ON list_contains(e.eligible, a.offer_id)
+GROUP BY e.prospect_id"""
+
+
+THOMPSON_POSTERIOR_SQL = _ARMS_WITH + """
+SELECT offer_id, CAST(1 + s AS DOUBLE) AS alpha, CAST(1 + n - s AS DOUBLE) AS beta, (1 + s) / (2.0 + n) AS posterior_mean
+FROM arm_state"""
+
+DECIDE_GREEDY_SQL = _context_free_choice("CASE WHEN n = 0 THEN 'infinity'::DOUBLE ELSE mean END", False)
+
+DECIDE_UCB1_SQL = _context_free_choice(
+    "CASE WHEN n = 0 THEN 'infinity'::DOUBLE ELSE mean + sqrt(2 * ln(t) / n) END", True)
+
+DECIDE_UCB_SQL = _context_free_choice(
+    "CASE WHEN n = 0 THEN 'infinity'::DOUBLE ELSE mean + 1.0 * sqrt(ln(t) / n) END", True)
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -667,6 +705,10 @@ QUERIES = {
     "feature_psi": FEATURE_PSI_SQL,
     "flag_drift": FLAG_DRIFT_SQL,
     "drift_monitoring": DRIFT_MONITORING_SQL,
+    "thompson_posterior": THOMPSON_POSTERIOR_SQL,
+    "decide_greedy": DECIDE_GREEDY_SQL,
+    "decide_ucb1": DECIDE_UCB1_SQL,
+    "decide_ucb": DECIDE_UCB_SQL,
     "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
     "conversion_delay_profile": CONVERSION_DELAY_PROFILE_SQL,
 }
