@@ -662,6 +662,84 @@ DECIDE_UCB_SQL = _context_free_choice(
     "CASE WHEN n = 0 THEN 'infinity'::DOUBLE ELSE mean + 1.0 * sqrt(ln(t) / n) END", True)
 
 
+_NUMERIC = ["age", "campaign", "pdays", "previous", "emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m",
+            "nr_employed", "subscribed"]
+
+HISTOGRAMS_SQL = _with(_VALID) + """,
+long AS (
+  SELECT unnest(""" + str(_NUMERIC) + """) AS "column",
+         unnest([CAST(age AS DOUBLE), campaign, pdays, previous, emp_var_rate, cons_price_idx,
+                 cons_conf_idx, euribor3m, nr_employed, subscribed]) AS v
+  FROM valid
+),
+rng AS (SELECT "column", min(v) AS lo, max(v) AS hi FROM long WHERE v IS NOT NULL GROUP BY 1),
+binned AS (
+  SELECT l."column", CAST(CASE WHEN r.hi - r.lo = 0 THEN 0
+                               ELSE least(floor((l.v - r.lo) * 30.0 / (r.hi - r.lo)), 29) END AS INTEGER) AS bin
+  FROM long l JOIN rng r USING ("column") WHERE l.v IS NOT NULL
+),
+counts AS (SELECT "column", bin, count(*) AS c FROM binned GROUP BY 1, 2)
+SELECT r."column", CAST(b.bin AS INTEGER) AS bin, r.lo + b.bin * ((r.hi - r.lo) / 30.0) AS lo,
+       r.lo + (b.bin + 1) * ((r.hi - r.lo) / 30.0) AS hi, coalesce(c.c, 0) AS count
+FROM rng r CROSS JOIN range(30) b(bin) LEFT JOIN counts c ON c."column" = r."column" AND c.bin = b.bin"""
+
+
+def _correlation_pairs() -> str:
+    parts = []
+    for a in _NUMERIC:
+        for b in _NUMERIC:
+            if a == b:
+                value = f"CASE WHEN stddev_pop(CAST({a} AS DOUBLE)) > 0 THEN 1.0 END"
+            else:
+                value = (f"CASE WHEN stddev_pop(CAST({a} AS DOUBLE)) > 0 AND stddev_pop(CAST({b} AS DOUBLE)) > 0 "
+                         f"THEN covar_pop(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) / "
+                         f"(stddev_pop(CAST({a} AS DOUBLE)) * stddev_pop(CAST({b} AS DOUBLE))) END")
+            parts.append(f"SELECT '{a}' AS x, '{b}' AS y, CAST({value} AS DOUBLE) AS corr FROM valid")
+    return "\nUNION ALL ".join(parts)
+
+
+CORRELATIONS_SQL = _with(_VALID) + "\n" + _correlation_pairs()
+
+LEAKAGE_PROFILE_SQL = """
+WITH rows AS (
+  SELECT lower(trim(y)) AS y, duration FROM (SELECT DISTINCT * FROM prospects)
+  WHERE lower(trim(y)) IN ('yes', 'no')
+),
+med AS (SELECT y, quantile_cont(duration, 0.5) AS median_duration FROM rows GROUP BY y)
+SELECT r.y, CAST(g.grid AS INTEGER) AS grid, m.median_duration,
+       avg(exp(-pow((g.grid - r.duration) / 100.0, 2) / 2.0) * (1.0 / (100.0 * sqrt(2.0 * pi())))) AS density
+FROM rows r CROSS JOIN range(0, 5001, 50) g(grid) JOIN med m USING (y)
+GROUP BY r.y, g.grid, m.median_duration"""
+
+_CATEGORICAL = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "day_of_week",
+                "poutcome"]
+
+DATA_QUALITY_REPORT_SQL = """
+WITH content_groups AS (SELECT count(*) AS c FROM prospects GROUP BY CONTENT_COLUMNS_PLACEHOLDER),
+unknowns AS (
+  SELECT unnest(""" + str(_CATEGORICAL) + """) AS col,
+         unnest([""" + ", ".join(f"count(*) FILTER (WHERE lower(trim(\"{c}\")) = 'unknown')" for c in _CATEGORICAL) + """]) AS cnt
+  FROM prospects
+)
+SELECT 'rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM prospects
+UNION ALL SELECT 'columns_raw', 22.0
+UNION ALL SELECT 'columns_processed', 21.0
+UNION ALL SELECT 'duplicate_rows', CAST(coalesce(sum(c - 1), 0) AS DOUBLE) FROM content_groups
+UNION ALL SELECT 'missing_cells', CAST(sum(NULL_CELLS_PLACEHOLDER) AS DOUBLE) FROM prospects
+UNION ALL SELECT 'unknown_' || col, CAST(cnt AS DOUBLE) FROM unknowns WHERE cnt > 0
+UNION ALL SELECT 'pdays_never', CAST(count(*) FILTER (WHERE pdays = 999) AS DOUBLE) FROM prospects
+UNION ALL SELECT 'positives', CAST(count(*) FILTER (WHERE lower(trim(y)) = 'yes') AS DOUBLE) FROM prospects
+UNION ALL SELECT 'positive_rate',
+  CASE WHEN count(*) FILTER (WHERE lower(trim(y)) IN ('yes', 'no')) > 0
+       THEN count(*) FILTER (WHERE lower(trim(y)) = 'yes') / count(*) FILTER (WHERE lower(trim(y)) IN ('yes', 'no'))
+  END
+FROM prospects"""
+DATA_QUALITY_REPORT_SQL = (DATA_QUALITY_REPORT_SQL
+                           .replace("CONTENT_COLUMNS_PLACEHOLDER", ", ".join(_PROSPECT_COLUMNS[1:]))
+                           .replace("NULL_CELLS_PLACEHOLDER",
+                                    " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in _PROSPECT_COLUMNS)))
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -709,6 +787,10 @@ QUERIES = {
     "decide_greedy": DECIDE_GREEDY_SQL,
     "decide_ucb1": DECIDE_UCB1_SQL,
     "decide_ucb": DECIDE_UCB_SQL,
+    "histograms": HISTOGRAMS_SQL,
+    "correlations": CORRELATIONS_SQL,
+    "leakage_profile": LEAKAGE_PROFILE_SQL,
+    "data_quality_report": DATA_QUALITY_REPORT_SQL,
     "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
     "conversion_delay_profile": CONVERSION_DELAY_PROFILE_SQL,
 }
