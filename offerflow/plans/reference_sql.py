@@ -463,7 +463,8 @@ FROM g"""
 
 # Ridge fit per offer on the labelled log joined to contexts: A = I + sum x x^T and b = sum r x
 # with x the eleven features and a trailing 1, then theta = A^-1 b by Gauss-Jordan elimination
-# on [A | b], one pivot step per common table expression (A is positive definite).
+# on [A | b | I], one pivot step per common table expression (A is positive definite), which
+# leaves theta in column 12 and A^-1 in columns 13 to 24.
 _DIM = 12
 
 
@@ -503,7 +504,12 @@ bcells AS (
   SELECT c.offer_id, ti.i, coalesce(r.s, 0.0) AS v
   FROM catalog c, range(12) ti(i) LEFT JOIN rx r ON r.offer_id = c.offer_id AND r.i = ti.i
 ),
-gj0 AS (SELECT offer_id, i, j, v FROM acells UNION ALL SELECT offer_id, i, 12 AS j, v FROM bcells),
+gj0 AS (
+  SELECT offer_id, i, j, v FROM acells
+  UNION ALL SELECT offer_id, i, 12 AS j, v FROM bcells
+  UNION ALL SELECT c.offer_id, ti.i, 13 + tj.j, CASE WHEN ti.i = tj.j THEN 1.0 ELSE 0.0 END
+  FROM catalog c, range(12) ti(i), range(12) tj(j)
+),
 """ + _gauss_jordan_steps() + """,
 theta AS (SELECT offer_id, list(v ORDER BY i) AS theta FROM gj12 WHERE j = 12 GROUP BY offer_id),
 scored AS (
@@ -740,6 +746,21 @@ DATA_QUALITY_REPORT_SQL = (DATA_QUALITY_REPORT_SQL
                                     " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in _PROSPECT_COLUMNS)))
 
 
+DECIDE_LINUCB_SQL = _RIDGE_WITH + """,
+ainv AS (SELECT offer_id, list(v ORDER BY i, j) AS ainv FROM gj12 WHERE j >= 13 GROUP BY offer_id),
+ucb AS (
+  SELECT f.prospect_id, c.offer_id, c.arm_index,
+         list_dot_product(t.theta, list_concat(f.x, [1.0]))
+         + 0.5 * sqrt(list_sum(list_transform(range(12), lambda i:
+             list_concat(f.x, [1.0])[i + 1]
+             * list_dot_product(a.ainv[i * 12 + 1 : i * 12 + 12], list_concat(f.x, [1.0]))))) AS score
+  FROM feats f CROSS JOIN catalog c JOIN theta t ON t.offer_id = c.offer_id JOIN ainv a ON a.offer_id = c.offer_id
+)
+SELECT u.prospect_id, arg_max(u.offer_id, (u.score, -u.arm_index)) AS offer_id, max(u.score) AS score
+FROM ucb u JOIN elig e ON e.prospect_id = u.prospect_id AND list_contains(e.eligible, u.offer_id)
+GROUP BY u.prospect_id"""
+
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -777,6 +798,7 @@ QUERIES = {
     "linear_stats": LINEAR_STATS_SQL,
     "fit_linear_policy": FIT_LINEAR_POLICY_SQL,
     "decide_linear": DECIDE_LINEAR_SQL,
+    "decide_linucb": DECIDE_LINUCB_SQL,
     "off_policy_value": OFF_POLICY_VALUE_SQL,
     "segment_policy_value": SEGMENT_POLICY_VALUE_SQL,
     "model_value": MODEL_VALUE_SQL,
