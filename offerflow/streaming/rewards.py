@@ -259,14 +259,20 @@ def reward_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: Dat
 
 
 def start_rewards(spark: SparkSession, ingested_dir: str, conversions_dir: str, heartbeat_dir: str,
-                  out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Run the labelling over what the ingest sink and the conversion folder hold now."""
+                  out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                  state_partitions: int | None = None):
+    """Run the labelling over what the ingest sink and the conversion folder hold now.
+
+    The stateful operator gets ``state_partitions`` partitions (default: the cluster's default
+    parallelism, one per core), fixed in the checkpoint when the query first starts.
+    """
     ingested = file_stream(spark, ingested_dir, stream_ingest.ingested_schema(), max_files_per_trigger)
     clean = ingested.filter(F.col("status") == "clean")
     conv = table_stream(spark, conversions_dir, CONVERSIONS, max_files_per_trigger)
-    writer = (reward_stream(clean, conv, heartbeat_stream(spark, heartbeat_dir)).writeStream.format("parquet").outputMode("append").partitionBy("kind")
+    writer = (reward_stream(clean, conv, heartbeat_stream(spark, heartbeat_dir)).writeStream
+              .format("parquet").outputMode("append").partitionBy("kind")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
-    return run_available(writer)
+    return run_available(writer, state_partitions=state_partitions)
 
 
 def drain(spark: SparkSession, heartbeat_dir: str, last_event_time, restart) -> None:

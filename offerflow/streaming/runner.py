@@ -43,9 +43,20 @@ def table_stream(spark: SparkSession, table: str, schema: T.StructType,
     return reader.parquet(parent)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
-    """Process everything available now (in as many micro-batches as the source allows), then stop."""
-    query = writer.trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
+    """Process everything available now (in as many micro-batches as the source allows), then stop.
+
+    Stateful operators get ``state_partitions`` partitions (default: the cluster's default
+    parallelism, one per core); the count is fixed in the checkpoint when a query first starts.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions or spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
