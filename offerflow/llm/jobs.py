@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.llm.packing import pack_documents
+from offerflow.llm.quality import rate_documents
+from offerflow.llm.secrets import find_secrets, span_list
 from offerflow.llm.simhash import near_duplicates
 from offerflow.llm.tables import read_table, tokenizer_path
 from offerflow.llm.token_counts import count_tokens
@@ -37,3 +39,18 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, at most three bits apart."""
     found = near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts per pattern, a digest of the patterns' spans, and all spans."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(span_list(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+                        span_list(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, quality and verdict of every document."""
+    return rate_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
