@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerflow.llm.language import identify_languages
 from offerflow.llm.packing import pack_documents
 from offerflow.llm.quality import rate_documents
 from offerflow.llm.secrets import find_secrets, span_list
@@ -54,3 +55,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, quality and verdict of every document."""
     return rate_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labels; the other third is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = identify_languages(docs, F.when(~held_out, F.col("lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -27,7 +27,7 @@ RULES = (
     ("repeated lines", "n_dup_lines / n_lines", 0.0, 0.1, 0.0, 0.3),
     ("repeated words", "n_repeat_words / n_words", 0.0, 0.1, 0.0, 0.3),
     ("distinct words", "n_distinct_words / sqrt(n_words)", 3.0, math.inf, 1.5, math.inf),
-    ("letters", "n_letters / word_chars", 0.92, 1.0, 0.88, 1.0),
+    ("letters", "n_letters / word_chars", 0.92, 1.0, 0.85, 1.0),
 )
 #: What is assumed before any votes are seen, and the number of votes that the assumption weighs:
 #: the share of good documents, and how often a rule's vote is right on good and on bad ones.
