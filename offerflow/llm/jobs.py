@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerflow.llm.decontaminate import find_items
 from offerflow.llm.language import identify_languages
 from offerflow.llm.packing import pack_documents
 from offerflow.llm.quality import rate_documents
@@ -63,3 +64,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = identify_languages(docs, F.when(~held_out, F.col("lang")))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, also with up to a fifth of their words changed."""
+    return find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
