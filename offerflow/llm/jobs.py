@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.llm.decontaminate import find_items
+from offerflow.llm.html_text import extract_text
 from offerflow.llm.language import identify_languages
 from offerflow.llm.packing import pack_documents
 from offerflow.llm.quality import rate_documents
@@ -69,3 +70,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, also with up to a fifth of their words changed."""
     return find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
