@@ -10,18 +10,20 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
+from offerflow.llm.token_counts import byte_symbols
+
 #: Words that a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 64
 #: Texts are split into words in groups of about this many characters, which bounds memory.
-GROUP_CHARS = 2_000_000
-#: A word that stands between new words when many are encoded in one call.
-MARK = "|"
-JOINED_WORDS = 500
+GROUP_CHARS = 1_000_000
+#: How byte-level vocabularies write each byte.
+BYTE_SYMBOLS = byte_symbols()
 
 
 class WordEncoder:
@@ -29,27 +31,20 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.mark = self.ids(MARK)
-        if len(self.mark) != 4:
-            raise ValueError(f"the vocabulary needs one token for {MARK}")
+        self.merge = self.tokenizer.model.tokenize
+        self.end = {mark: self.ids(mark) for mark in ("", ".", ",")}
         self.words: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words: in joined calls with marks between them, or alone where they hold a mark."""
-        plain = [w for w in words if MARK not in w]
-        self.words |= {w: self.ids(w) for w in words if MARK in w}
-        mark, = array("I", self.mark)
-        groups = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
-        joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join([*g, ""]) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, joined):
-            ids, start = array("I", encoding.ids), 0
-            for word in group:
-                stop = ids.index(mark, start)
-                self.words[word] = ids[start:stop].tobytes()
-                start = stop + 1
+    def word_ids(self, word: str) -> bytes:
+        """A word's ids. Letters alone, or before one mark, are one unit for the merges once in lower case."""
+        stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+        if not stem.isalpha() or "\u0130" in stem or "\u03a3" in stem or not is_normalized("NFC", stem):
+            return self.ids(word)
+        symbols = stem.lower().encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [token.id for token in self.merge(symbols)]).tobytes() + self.end[end]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text without special tokens; nothing for a null or empty text."""
@@ -65,8 +60,8 @@ class WordEncoder:
     def encode_words(self, group: list[list[str]]) -> list[bytes]:
         if len(self.words) >= REMEMBERED_WORDS:
             self.words.clear()
-        new = list(set().union(*group).difference(self.words))
-        self.learn(new)
+        new = set().union(*group).difference(self.words)
+        self.words |= {word: self.word_ids(word) for word in new}
         encoded = [b"".join(map(self.words.__getitem__, words)) for words in group]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
