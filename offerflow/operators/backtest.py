@@ -74,6 +74,15 @@ def daily_state(joined: DataFrame, offers: list[Offer], days: int) -> DataFrame:
     return policies.solve_linear(stats)
 
 
+def daily_counts(labelled: DataFrame, offers: list[Offer], days: int) -> DataFrame:
+    """Per (day, offer): pulls and conversions of all labelled impressions, as known before the day."""
+    known = F.greatest(F.col("reward_available_day") + 1, F.lit(0))
+    sums = labelled.groupBy("offer_id", known.alias("day")).agg(F.count("*").alias("n"), F.sum("conversion").alias("_s"))
+    w = Window.partitionBy("offer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = [F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).cast("double").alias(c) for c in ("n", "_s")]
+    return _day_offer_grid(labelled.sparkSession, offers, days).join(sums, ["offer_id", "day"], "left").select("offer_id", "day", *running)
+
+
 def context_free_scores(n: Column, mean: Column, total: Column, kind: str, c: float) -> Column:
     """Greedy / UCB score of one arm from per-row state columns (+inf when unplayed)."""
     inf = F.lit(math.inf)
@@ -162,18 +171,22 @@ def score_targets(df: DataFrame, offers: list[Offer], models, group: list[str])
                                     F.avg("_regret").alias("mean_regret"))
 
 
-def policy_backtest(joined: DataFrame, offers: list[Offer], models, days: int = N_DAYS,
+def policy_backtest(joined: DataFrame, labelled: DataFrame, offers: list[Offer], models,
                     c: float = 1.0, alpha: float = 0.5) -> DataFrame:
-    """Each policy decides each day's impressions from feedback available before that day."""
-    state = daily_state(joined, offers, days)
-    day_models = _models_by_day(state, offers)
-    wide = state_wide(state.drop("theta", "width"), offers)
+    """Each policy decides each day's impressions from feedback available before that day.
+
+    All days of the log are replayed. ``labelled`` holds all labelled impressions, also those of
+    prospects without a context, which count for the offers' rates.
+    """
+    days = (joined.agg(F.max("day")).first()[0] or 0) + 1
+    day_models = _models_by_day(daily_state(joined, offers, days), offers)
+    wide = state_wide(daily_counts(labelled, offers, days), offers)
     grid = [("greedy", 0.0), ("ucb1", math.sqrt(2.0)), ("ucb", c), ("linucb", alpha), ("linear", 0.0)]
     # The per-day state has one row per replayed day: a few hundred rows, broadcast.
     day_state = joined.join(F.broadcast(wide), "day", "left")
     targeted = with_policy_targets(day_state, offers, grid, day_models, F.col("day"))
     scored = score_targets(targeted, offers, models, ["policy"])
-    w = Window.orderBy(F.col("mean_regret").asc())
+    w = Window.orderBy(F.round("mean_regret", 9).asc())
     return scored.select("policy", "n", "snips", "match_rate", "mean_value", "mean_regret",
                          F.rank().over(w).cast("int").alias("rank"))
 

@@ -234,7 +234,7 @@ def fit_linear_policy(spark: SparkSession, base_dir: str,
     model.write.mode("overwrite").partitionBy("policy_version").parquet(path)
     p.standardizer_table.withColumn("policy_version", F.lit(policy_version)) \
         .write.mode("overwrite").partitionBy("policy_version").parquet(f"{p.run_dir}/standardizers")
-    return spark.read.parquet(path).filter(F.col("policy_version") == policy_version) \
+    return spark.read.schema(model.schema).parquet(path).filter(F.col("policy_version") == policy_version) \
         .select("policy_version", "offer_id", "arm_index", "n", "theta")
 
 
@@ -246,9 +246,12 @@ def model_roundtrip(spark: SparkSession, base_dir: str,
         .withColumn("feature_order", F.array(*[F.lit(n) for n in features.MODEL_FEATURE_ORDER]))
     mpath, spath = f"{p.run_dir}/models", f"{p.run_dir}/standardizers"
     model.write.mode("overwrite").partitionBy("policy_version").parquet(mpath)
-    p.standardizer_table.withColumn("policy_version", F.lit(policy_version)) \
-        .write.mode("overwrite").partitionBy("policy_version").parquet(spath)
-    back = spark.read.parquet(mpath).filter(F.col("policy_version") == policy_version)
+    standardizer = p.standardizer_table.withColumn("policy_version", F.lit(policy_version))
+    standardizer.write.mode("overwrite").partitionBy("policy_version").parquet(spath)
+    kept = spark.read.schema(standardizer.schema).parquet(spath).filter(F.col("policy_version") == policy_version)
+    if sorted(map(str, kept.select(standardizer.columns).collect())) != sorted(map(str, standardizer.collect())):
+        raise ValueError(f"the standardizer of {policy_version} was not read back as written")
+    back = spark.read.schema(model.schema).parquet(mpath).filter(F.col("policy_version") == policy_version)
     return back.select("policy_version", "offer_id", "theta", "feature_order")
 
 
@@ -467,7 +470,7 @@ def policy_scorecard(spark: SparkSession, base_dir: str, policy_version: str = "
     ope = evaluation.ope_aggregates(F.col("target_offer_id"), F.col("offer_id"), F.col("propensity"),
                                     F.col("conversion"))
     overall = scored.agg(F.avg("_tv").alias("conversion"), ope[3])
-    seg = scored.groupBy("ctx_segment").agg(F.round(F.avg("_tv"), 5).alias("_m")) \
+    seg = scored.groupBy("ctx_segment").agg(F.avg("_tv").alias("_m")) \
         .agg((F.when(F.max("_m") == 0, F.lit(0.0)).otherwise(F.min("_m") / F.max("_m"))).alias("_disp"))
     rates = case_ops.case_pass_rates(_checked_cases(p))
     r = rates.agg(F.max(F.when(F.col("category") == "all", F.col("pass_rate"))).alias("_all"),
@@ -602,10 +605,10 @@ def arm_stats_asof(spark: SparkSession, base_dir: str, days: int = 90) -> DataFr
     return bt_ops.arm_stats_asof(p.labelled, p.offers, days)
 
 
-def policy_backtest(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+def policy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay of the logged days for five policies, scored and ranked by mean regret."""
     p = Pipeline(spark, base_dir, "policy_backtest")
-    return bt_ops.policy_backtest(p.joined_log, p.offers, p.response_models, days)
+    return bt_ops.policy_backtest(p.joined_log, p.labelled, p.offers, p.response_models)
 
 
 def parameter_sweep(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -198,9 +198,14 @@ def label_events(bound_days: int = CENSOR_DAYS, lateness_days: int = LATENESS_DA
     return step
 
 
-def event_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: DataFrame | None = None) -> DataFrame:
+def event_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: DataFrame | None = None,
+                 lateness: str = LATENESS) -> DataFrame:
     """Impressions, conversion reports and heartbeats in one stream of EVENTS rows.
 
+    Impressions and conversions each have a watermark, and Spark goes by the slower one: when a
+    backlog is read in several batches, neither input can make rows of the other late. A
+    heartbeat moves both on.
+
     Identifier columns that do not apply to a row's kind hold 0 rather than NULL, so that
     they reach pandas as exact 64-bit integers (a NULL would turn the column into floats).
     """
@@ -216,7 +221,7 @@ def event_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: Data
                                F.lit(None).cast("double").alias("propensity"), F.lit(0).alias("click"),
                                F.lit(None).cast("timestamp").alias("ts"),
                                F.coalesce(F.col("conversion_id"), zero).alias("conversion_id"), "converted_at")
-    out = imps.select(*cols).unionByName(convs.select(*cols))
+    parts = [imps.select(*cols), convs.select(*cols)]
     if heartbeats is not None:
         hb = heartbeats.select(zero.alias("event_id"), "event_time", F.lit("hb").alias("kind"),
                                F.lit(0).alias("day"), zero.alias("prospect_id"),
@@ -224,8 +229,9 @@ def event_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: Data
                                F.lit(None).cast("double").alias("propensity"), F.lit(0).alias("click"),
                                F.lit(None).cast("timestamp").alias("ts"), zero.alias("conversion_id"),
                                F.lit(None).cast("timestamp").alias("converted_at"))
-        out = out.unionByName(hb.select(*cols))
-    return out
+        parts = [part.unionByName(hb.select(*cols)) for part in parts]
+    first, second = (part.withWatermark("event_time", lateness) for part in parts)
+    return first.unionByName(second)
 
 
 def unclicked_labels(clean_imps: DataFrame) -> DataFrame:
@@ -250,9 +256,9 @@ def reward_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: Dat
     Unclicked impressions are labelled as they arrive.
     """
     ship_package(clean_imps.sparkSession)
-    events = event_stream(clean_imps.filter(F.col("click") == 1), conversions, heartbeats)
+    events = event_stream(clean_imps.filter(F.col("click") == 1), conversions, heartbeats, lateness)
     bucket = F.pmod(F.xxhash64(F.col("event_id")), F.lit(int(buckets))).alias("bucket")
-    stateful = (events.withWatermark("event_time", lateness).withColumn("bucket", bucket).groupBy("bucket")
+    stateful = (events.withColumn("bucket", bucket).groupBy("bucket")
                 .applyInPandasWithState(label_events(bound_days, lateness_days), OUTPUT, STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
     return stateful.unionByName(unclicked_labels(clean_imps))

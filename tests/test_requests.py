@@ -64,4 +64,4 @@ def test_case_criteria(spark, sf001):
     assert checked["c2"].passed and checked["c2"].failures == ""
     c3 = built.filter("case_id = 'c3'").select("criteria").first().criteria
     assert [(c.type, c.min_frac) for c in c3] == [("reward_frac", 0.70)]
-    assert checked["c3"].passed or checked["c3"].failures.startswith("reward")
+    assert checked["c3"].passed or "of the best" in checked["c3"].failures

@@ -117,6 +117,24 @@ def test_stream_rewards_equal_bounded_batch_labels(spark, base, tmp_path):
     assert stream_rewards.beyond_bound_count(spark, out) >= dropped
 
 
+def test_stream_rewards_lose_nothing_when_a_backlog_is_split(spark, base, tmp_path):
+    p = Pipeline(spark, base, "test")
+    raw_imps, raw_conv = read_table(spark, base, "impressions"), read_table(spark, base, "conversions")
+    ingested, out, hb = str(tmp_path / "ingested"), str(tmp_path / "rewards"), str(tmp_path / "hb")
+    stream_ingest.start_ingest(spark, f"{base}/impressions.parquet", p.offers, ingested, str(tmp_path / "ck_i"))
+
+    def run():
+        stream_rewards.start_rewards(spark, ingested, f"{base}/conversions.parquet", hb, out, str(tmp_path / "ck_r"),
+                                     max_files_per_trigger=60)
+
+    run()
+    stream_rewards.drain(spark, hb, raw_imps.agg(F.max("ts")).first()[0] + dt.timedelta(days=60), run)
+    clean = ingest.clean_impressions(raw_imps, p.offers)
+    expected = ingest.label_rewards(clean, ingest.first_conversions(raw_conv, clean), max_delay_days=14)
+    assert rows_by_key(stream_rewards.labels(spark, out), "event_id") == rows_by_key(
+        expected.select(*stream_rewards.LABEL_COLUMNS), "event_id")
+
+
 def test_stream_arm_stats_equal_batch_on_stream_labels(spark, base, tmp_path):
     p = Pipeline(spark, base, "test")
     ingested, out = str(tmp_path / "ingested"), str(tmp_path / "rewards")
@@ -146,7 +164,7 @@ def test_stream_decisions_equal_batch_across_restarts(spark, base, tmp_path):
     landing = str(tmp_path / "landing")
     parts = land_in_parts(raw, "received_at", 3, str(tmp_path / "staging"), landing)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    for k in range(3):
+    for k in (2, 0, 1):  # the latest requests land first
         land(parts[k], landing, f"p{k}")
         stream_serving.start_serving(spark, landing, p.standardizer, p.offers, p.linear_model, "v1", out, ck)
     drop_last_commit(ck)
@@ -158,8 +176,9 @@ def test_stream_decisions_equal_batch_across_restarts(spark, base, tmp_path):
     assert got == expected
     audit_ids = [r.audit_id for r in stream_serving.audit(spark, out).collect()]
     assert len(audit_ids) == len(set(audit_ids)) == len(expected)
-    rejected = stream_serving.rejected(spark, out).select("request_id").collect()
-    assert len(rejected) == len({r.request_id for r in rejected})
+    rejected = {r.request_id for r in stream_serving.rejected(spark, out).select("request_id").collect()}
+    assert rejected | {r.request_id for r in stream_serving.decisions(spark, out).collect()} == {
+        r.request_id for r in raw.select("request_id").collect()}
 
 
 def test_stream_linear_stats_equal_batch_on_stream_labels(spark, base, tmp_path):
