@@ -1,47 +1,27 @@
 """Reward labels on a stream: delayed conversions meet their impressions, others close as 0.
 
-Clicked impressions and conversion reports are unioned into one stream, and one stateful
-operator holds the impressions and their distinct reports, keyed by a hash bucket of
-event_id so that each Python call handles many impressions at once. When the watermark
-passes ts + 14 days an impression closes: its first valid conversion within the bound (not
-before ts, at most 14 days after) labels it, and reports beyond the bound are counted. It is
-then kept, closed, so that reports arriving after the close are still counted, until the
-watermark passes ts + 14 days + ``lateness``. Unclicked impressions cannot convert; they are
-labelled without state.
-
-The watermark bounds how long anything stays in state, and the bucket count bounds how much
-of it one key holds.
+Clicked impressions are joined to the conversion reports of their event that come at most 14 days
+later; the first report labels the impression. Spark keeps both sides in state until the watermark
+has passed the bound, then gives out the impressions that never converted. Unclicked impressions
+cannot convert; they are labelled without state.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from offerflow.operators.ingest import CENSOR_DAYS
+from offerflow.functions.columns import epoch_day, log_day
+from offerflow.operators.ingest import CENSOR_DAYS, screen_conversions
 from offerflow.schemas import CONVERSIONS
-from offerflow.session import ship_package
 from offerflow.streaming import ingest as stream_ingest
 from offerflow.streaming.runner import file_stream, heartbeat_stream, run_available, table_stream, write_heartbeat
 
 LATENESS = "31 days"
-LATENESS_DAYS = 31
-MICROS_PER_DAY = 86_400_000_000
 
-EVENTS = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("event_time", T.TimestampType()),
-    T.StructField("kind", T.StringType()), T.StructField("day", T.IntegerType()),
-    T.StructField("prospect_id", T.LongType()), T.StructField("offer_id", T.StringType()),
-    T.StructField("propensity", T.DoubleType()), T.StructField("click", T.IntegerType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("conversion_id", T.LongType()),
-    T.StructField("converted_at", T.TimestampType()),
-])
+LABEL_COLUMNS = ["event_id", "day", "offer_id", "propensity", "click", "conversion", "reward_delay_days",
+                 "reward_available_day", "censored"]
 
 OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("event_id", T.LongType()),
@@ -50,218 +30,47 @@ OUTPUT = T.StructType([
     T.StructField("click", T.IntegerType()), T.StructField("conversion", T.IntegerType()),
     T.StructField("reward_delay_days", T.IntegerType()),
     T.StructField("reward_available_day", T.IntegerType()), T.StructField("censored", T.BooleanType()),
-    T.StructField("conversion_id", T.LongType()), T.StructField("converted_at_us", T.LongType()),
-    T.StructField("n_beyond", T.LongType()),
 ])
 
-STATE = T.StructType([
-    T.StructField("ev_id", T.ArrayType(T.LongType())), T.StructField("ev_day", T.ArrayType(T.IntegerType())),
-    T.StructField("ev_prospect", T.ArrayType(T.LongType())), T.StructField("ev_offer", T.ArrayType(T.StringType())),
-    T.StructField("ev_propensity", T.ArrayType(T.DoubleType())), T.StructField("ev_ts", T.ArrayType(T.LongType())),
-    T.StructField("ev_closed", T.ArrayType(T.BooleanType())),
-    T.StructField("cv_event", T.ArrayType(T.LongType())), T.StructField("cv_id", T.ArrayType(T.LongType())),
-    T.StructField("cv_us", T.ArrayType(T.LongType())),
-])
-
-LABEL_COLUMNS = ["event_id", "day", "offer_id", "propensity", "click", "conversion", "reward_delay_days",
-                 "reward_available_day", "censored"]
-
-DEFAULT_BUCKETS = 1024
-
-_OUT_NAMES = [f.name for f in OUTPUT.fields]
-_STATE_NAMES = [f.name for f in STATE.fields]
-
-
-def _micros(values) -> np.ndarray:
-    return np.asarray(values).astype("datetime64[us]").astype(np.int64)
-
-
-class _Bucket:
-    """The open and recently closed clicked impressions of one bucket, and their reports."""
-
-    def __init__(self, row=None):
-        st = dict(zip(_STATE_NAMES, row)) if row is not None else {}
-        self.ev = {k: list(st.get(k) or []) for k in _STATE_NAMES if k.startswith("ev_")}
-        self.cv = {k: list(st.get(k) or []) for k in _STATE_NAMES if k.startswith("cv_")}
-        self.index = {e: i for i, e in enumerate(self.ev["ev_id"])}
-        self.seen = set(self.cv["cv_id"])
-
-    def add_impressions(self, pdf: pd.DataFrame, rows: np.ndarray) -> None:
-        ids = pdf["event_id"].to_numpy()[rows].astype(np.int64).tolist()
-        days = pdf["day"].to_numpy()[rows].astype(np.int64).tolist()
-        prospects = pdf["prospect_id"].to_numpy()[rows].astype(np.int64).tolist()
-        offers = pdf["offer_id"].to_numpy()[rows].tolist()
-        props = pdf["propensity"].to_numpy()[rows].astype(np.float64).tolist()
-        ts = _micros(pdf["ts"].to_numpy()[rows]).tolist()
-        for e, d, pr, o, pp, t in zip(ids, days, prospects, offers, props, ts):
-            if e in self.index:
-                continue
-            self.index[e] = len(self.ev["ev_id"])
-            for k, v in (("ev_id", e), ("ev_day", d), ("ev_prospect", pr), ("ev_offer", o),
-                         ("ev_propensity", pp), ("ev_ts", t), ("ev_closed", False)):
-                self.ev[k].append(v)
-
-    def add_reports(self, pdf: pd.DataFrame, rows: np.ndarray, bound_us: int) -> int:
-        """Store new distinct reports; return how many arrived beyond the bound of a closed impression."""
-        events = pdf["event_id"].to_numpy()[rows].astype(np.int64).tolist()
-        ids = pdf["conversion_id"].to_numpy()[rows].astype(np.int64).tolist()
-        times = _micros(pdf["converted_at"].to_numpy()[rows]).tolist()
-        late_beyond = 0
-        for e, c, t in zip(events, ids, times):
-            if c in self.seen:
-                continue
-            self.seen.add(c)
-            self.cv["cv_event"].append(e)
-            self.cv["cv_id"].append(c)
-            self.cv["cv_us"].append(t)
-            i = self.index.get(e)
-            if i is not None and self.ev["ev_closed"][i] and t > self.ev["ev_ts"][i] + bound_us:
-                late_beyond += 1
-        return late_beyond
-
-    def close_due(self, wm_us: int, bound_us: int, life_us: int) -> list[dict]:
-        """Label impressions whose bound has passed; forget closed ones and orphans past their life."""
-        reports: dict[int, list[tuple[int, int]]] = {}
-        for e, c, t in zip(self.cv["cv_event"], self.cv["cv_id"], self.cv["cv_us"]):
-            reports.setdefault(e, []).append((t, c))
-        out, keep = [], []
-        for i, e in enumerate(self.ev["ev_id"]):
-            ts = self.ev["ev_ts"][i]
-            if not self.ev["ev_closed"][i] and ts + bound_us < wm_us:
-                valid = [(t, c) for t, c in reports.get(e, []) if ts <= t <= ts + bound_us]
-                beyond = sum(1 for t, _ in reports.get(e, []) if t > ts + bound_us)
-                first = min(valid) if valid else None
-                delay = (first[0] // MICROS_PER_DAY - ts // MICROS_PER_DAY) if first else CENSOR_DAYS
-                day = self.ev["ev_day"][i]
-                out.append({"kind": "label", "event_id": e, "day": day, "prospect_id": self.ev["ev_prospect"][i],
-                            "offer_id": self.ev["ev_offer"][i], "propensity": self.ev["ev_propensity"][i],
-                            "click": 1, "conversion": 1 if first else 0, "reward_delay_days": int(delay),
-                            "reward_available_day": int(day + delay), "censored": first is None,
-                            "conversion_id": first[1] if first else None,
-                            "converted_at_us": first[0] if first else None, "n_beyond": beyond})
-                self.ev["ev_closed"][i] = True
-            keep.append(not (self.ev["ev_closed"][i] and ts + life_us < wm_us))
-        self.ev = {k: [v for v, kp in zip(vals, keep) if kp] for k, vals in self.ev.items()}
-        self.index = {e: i for i, e in enumerate(self.ev["ev_id"])}
-        cv_keep = [(e in self.index) or (t >= wm_us) for e, t in zip(self.cv["cv_event"], self.cv["cv_us"])]
-        self.cv = {k: [v for v, kp in zip(vals, cv_keep) if kp] for k, vals in self.cv.items()}
-        self.seen = set(self.cv["cv_id"])
-        return out
+#: Event id of heartbeat rows. Both inputs use the same one: in a batch that holds nothing else, Spark infers
+#: from the join that the other side needs this id, and would filter a different one out below its watermark.
+HEARTBEAT_ID = -(1 << 63)
 
-    def next_deadline_us(self, bound_us: int, life_us: int) -> int | None:
-        times = [ts + (life_us if closed else bound_us) for ts, closed in zip(self.ev["ev_ts"], self.ev["ev_closed"])]
-        times += [t for e, t in zip(self.cv["cv_event"], self.cv["cv_us"]) if e not in self.index]
-        return min(times) if times else None
+_SHOWN = ["kind", "event_id", "ts", "day", "prospect_id", "offer_id", "propensity", "click"]
 
-    def row(self) -> tuple:
-        merged = {**self.ev, **self.cv}
-        return tuple(merged[k] for k in _STATE_NAMES)
 
-
-def label_events(bound_days: int = CENSOR_DAYS, lateness_days: int = LATENESS_DAYS):
-    """The state function for ``applyInPandasWithState``, keyed by a bucket of event ids.
-
-    A bucket's state holds its clicked impressions (open, or closed and kept for counting late
-    reports) and their distinct reports as columns of arrays. Each call merges the new rows,
-    labels the impressions whose bound the watermark has passed, forgets what has outlived
-    the lateness, and sets the timeout to the bucket's next deadline.
-    """
-    bound_us = bound_days * MICROS_PER_DAY
-    life_us = (bound_days + lateness_days) * MICROS_PER_DAY
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bucket = _Bucket(state.get if state.exists else None)
-        late_beyond = 0
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                kinds = pdf["kind"].to_numpy()
-                imps = np.flatnonzero(kinds == "imp")
-                if len(imps):
-                    bucket.add_impressions(pdf, imps)
-                convs = np.flatnonzero(kinds == "conv")
-                if len(convs):
-                    late_beyond += bucket.add_reports(pdf, convs, bound_us)
-        wm_ms = state.getCurrentWatermarkMs()
-        out = bucket.close_due(wm_ms * 1000, bound_us, life_us)
-        if late_beyond:
-            out.append({"kind": "beyond", "n_beyond": late_beyond})
-        deadline = bucket.next_deadline_us(bound_us, life_us)
-        if deadline is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(bucket.row())
-            state.setTimeoutTimestamp(max(deadline // 1000, wm_ms + 1))
-        if out:
-            yield pd.DataFrame(out, columns=_OUT_NAMES)
-
-    return step
-
-
-def event_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: DataFrame | None = None,
-                 lateness: str = LATENESS) -> DataFrame:
-    """Impressions, conversion reports and heartbeats in one stream of EVENTS rows.
-
-    Impressions and conversions each have a watermark, and Spark goes by the slower one: when a
-    backlog is read in several batches, neither input can make rows of the other late. A
-    heartbeat moves both on.
-
-    Identifier columns that do not apply to a row's kind hold 0 rather than NULL, so that
-    they reach pandas as exact 64-bit integers (a NULL would turn the column into floats).
-    """
-    cols = [f.name for f in EVENTS.fields]
-    zero = F.lit(0).cast("long")
-    imps = clean_imps.select(F.col("event_id"), F.col("ts").alias("event_time"), F.lit("imp").alias("kind"),
-                             "day", "prospect_id", "offer_id", "propensity", "click", "ts",
-                             zero.alias("conversion_id"), F.lit(None).cast("timestamp").alias("converted_at"))
-    convs = conversions.select(F.coalesce(F.col("event_id"), zero).alias("event_id"),
-                               F.col("converted_at").alias("event_time"), F.lit("conv").alias("kind"),
-                               F.lit(0).alias("day"), zero.alias("prospect_id"),
-                               F.lit(None).cast("string").alias("offer_id"),
-                               F.lit(None).cast("double").alias("propensity"), F.lit(0).alias("click"),
-                               F.lit(None).cast("timestamp").alias("ts"),
-                               F.coalesce(F.col("conversion_id"), zero).alias("conversion_id"), "converted_at")
-    parts = [imps.select(*cols), convs.select(*cols)]
-    if heartbeats is not None:
-        hb = heartbeats.select(zero.alias("event_id"), "event_time", F.lit("hb").alias("kind"),
-                               F.lit(0).alias("day"), zero.alias("prospect_id"),
-                               F.lit(None).cast("string").alias("offer_id"),
-                               F.lit(None).cast("double").alias("propensity"), F.lit(0).alias("click"),
-                               F.lit(None).cast("timestamp").alias("ts"), zero.alias("conversion_id"),
-                               F.lit(None).cast("timestamp").alias("converted_at"))
-        parts = [part.unionByName(hb.select(*cols)) for part in parts]
-    first, second = (part.withWatermark("event_time", lateness) for part in parts)
-    return first.unionByName(second)
-
-
-def unclicked_labels(clean_imps: DataFrame) -> DataFrame:
-    """Labels of impressions without a click: they cannot convert, so they need no state."""
-    return clean_imps.filter(F.col("click") != 1).select(
-        F.lit("label").alias("kind"), "event_id", "day", "prospect_id", "offer_id", "propensity", "click",
-        F.lit(0).alias("conversion"), F.lit(CENSOR_DAYS).alias("reward_delay_days"),
-        (F.col("day") + F.lit(CENSOR_DAYS)).alias("reward_available_day"), F.lit(True).alias("censored"),
-        F.lit(None).cast("long").alias("conversion_id"), F.lit(None).cast("long").alias("converted_at_us"),
-        F.lit(0).cast("long").alias("n_beyond"))
+def _label(shown: DataFrame, converted_at) -> DataFrame:
+    """Rows of OUTPUT from impressions and the time of their first conversion, NULL for none."""
+    converted = converted_at.isNotNull()
+    delay = F.coalesce(epoch_day(converted_at) - epoch_day("ts"), F.lit(CENSOR_DAYS))
+    return shown.select("kind", "event_id", "day", "prospect_id", "offer_id", "propensity", "click",
+                        converted.cast("int").alias("conversion"), delay.cast("int").alias("reward_delay_days"),
+                        (F.col("day") + delay).cast("int").alias("reward_available_day"), (~converted).alias("censored"))
 
 
 def reward_stream(clean_imps: DataFrame, conversions: DataFrame, heartbeats: DataFrame | None = None,
-                  bound_days: int = CENSOR_DAYS, lateness: str = LATENESS,
-                  lateness_days: int = LATENESS_DAYS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Label and beyond-bound rows (append mode, event-time timeouts).
+                  bound_days: int = CENSOR_DAYS, lateness: str = LATENESS) -> DataFrame:
+    """One label per clean impression, in append mode.
 
-    ``clean_imps`` must hold each event once (the ingest stream drops repeats). Clicked
-    impressions and the conversion reports go through the stateful operator, keyed by one of
-    ``buckets`` hash buckets of event_id; choose it so that a bucket holds on the order of a
-    thousand open impressions (clicked impressions of bound + lateness days / buckets).
-    Unclicked impressions are labelled as they arrive.
+    ``clean_imps`` must hold each event once (the ingest stream drops repeats). Impressions and
+    reports each have a watermark, and Spark goes by the slower one: when a backlog is read in
+    several batches, neither input can make rows of the other late. A heartbeat moves both on; it
+    passes through as a row of kind ``heartbeat``.
     """
-    ship_package(clean_imps.sparkSession)
-    events = event_stream(clean_imps.filter(F.col("click") == 1), conversions, heartbeats, lateness)
-    bucket = F.pmod(F.xxhash64(F.col("event_id")), F.lit(int(buckets))).alias("bucket")
-    stateful = (events.withColumn("bucket", bucket).groupBy("bucket")
-                .applyInPandasWithState(label_events(bound_days, lateness_days), OUTPUT, STATE, "append",
-                                        GroupStateTimeout.EventTimeTimeout))
-    return stateful.unionByName(unclicked_labels(clean_imps))
+    imps = clean_imps.withColumn("kind", F.lit("label")).select(*_SHOWN)
+    clicked = imps.filter(F.col("click") == 1)
+    reports = conversions.select(F.col("event_id").alias("_event"), "converted_at")
+    if heartbeats is not None:
+        clicked = clicked.unionByName(heartbeats.select(
+            F.lit("heartbeat").alias("kind"), F.lit(HEARTBEAT_ID).alias("event_id"),
+            F.col("event_time").alias("ts")), allowMissingColumns=True)
+        reports = reports.unionByName(heartbeats.select(
+            F.lit(HEARTBEAT_ID).alias("_event"), F.col("event_time").alias("converted_at")))
+    in_time = F.expr(f"event_id = _event AND converted_at >= ts AND converted_at <= ts + INTERVAL {int(bound_days)} DAYS")
+    joined = clicked.withWatermark("ts", lateness).join(reports.withWatermark("converted_at", lateness), in_time, "left")
+    first = joined.select(*_SHOWN, F.unix_micros("converted_at").alias("_at")).groupBy(*_SHOWN).agg(F.min("_at").alias("_at"))
+    unclicked = imps.filter(F.col("click") != 1)
+    return _label(first, F.timestamp_micros("_at")).unionByName(_label(unclicked, F.lit(None).cast("timestamp")))
 
 
 def start_rewards(spark: SparkSession, ingested_dir: str, conversions_dir: str, heartbeat_dir: str,
@@ -269,7 +78,7 @@ def start_rewards(spark: SparkSession, ingested_dir: str, conversions_dir: str,
                   state_partitions: int | None = None):
     """Run the labelling over what the ingest sink and the conversion folder hold now.
 
-    The stateful operator gets ``state_partitions`` partitions (default: the cluster's default
+    The join's state gets ``state_partitions`` partitions (default: the cluster's default
     parallelism, one per core), fixed in the checkpoint when the query first starts.
     """
     ingested = file_stream(spark, ingested_dir, stream_ingest.ingested_schema(), max_files_per_trigger)
@@ -282,7 +91,7 @@ def start_rewards(spark: SparkSession, ingested_dir: str, conversions_dir: str,
 
 
 def drain(spark: SparkSession, heartbeat_dir: str, last_event_time, restart) -> None:
-    """End a bounded replay: a heartbeat past every timeout, then one more run to close them."""
+    """End a bounded replay: a heartbeat past every bound, then one more run to close what is open."""
     write_heartbeat(spark, heartbeat_dir, last_event_time)
     restart()
 
@@ -291,7 +100,24 @@ def labels(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).filter(F.col("kind") == "label").select(*LABEL_COLUMNS)
 
 
-def beyond_bound_count(spark: SparkSession, out_dir: str) -> int:
-    """Conversion reports dropped because they came more than the bound after the impression."""
-    value = spark.read.parquet(out_dir).agg(F.sum("n_beyond")).first()[0]
-    return int(value or 0)
+def start_reports(spark: SparkSession, conversions_dir: str, out_dir: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None):
+    """Append the conversion reports that arrived since the last run to a table of their own."""
+    reports = table_stream(spark, conversions_dir, CONVERSIONS, max_files_per_trigger)
+    return run_available(reports.writeStream.format("parquet").outputMode("append")
+                         .option("checkpointLocation", checkpoint).option("path", out_dir))
+
+
+def dropped_reports(reports: DataFrame, clean_imps: DataFrame, bound_days: int = CENSOR_DAYS) -> DataFrame:
+    """Per day: valid reports beyond the bound, and how many were the first of their event.
+
+    Reports are counted per event and day first, so an event's window holds one row a day.
+    """
+    valid = screen_conversions(reports, clean_imps).filter(F.col("reason").isNull())
+    late = F.col("converted_at") > F.col("_imp_ts") + F.expr(f"INTERVAL {int(bound_days)} DAYS")
+    daily = valid.groupBy("event_id", log_day("converted_at").alias("day")).agg(
+        F.count_if(late).alias("dropped"), F.min_by(late, F.struct("converted_at", "conversion_id")).alias("_first_late"))
+    first_day = F.min("day").over(Window.partitionBy("event_id"))
+    lost = (F.col("day") == first_day) & F.col("_first_late")
+    return daily.withColumn("_lost", lost).filter(F.col("dropped") > 0).groupBy("day").agg(
+        F.sum("dropped").alias("dropped"), F.count_if("_lost").alias("lost_conversions"))

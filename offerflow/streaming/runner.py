@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,15 +50,20 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None,
     """Process everything available now (in as many micro-batches as the source allows), then stop.
 
     Stateful operators get ``state_partitions`` partitions (default: the cluster's default
-    parallelism, one per core); the count is fixed in the checkpoint when a query first starts.
+    parallelism, one per core) and keep their state in RocksDB, on disk instead of the executors'
+    heap; both are fixed in the checkpoint when a query first starts.
     """
     spark = SparkSession.getActiveSession()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions or spark.sparkContext.defaultParallelism)))
+    settings = {"spark.sql.shuffle.partitions": str(int(state_partitions or spark.sparkContext.defaultParallelism)),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

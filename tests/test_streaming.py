@@ -113,8 +113,13 @@ def test_stream_rewards_equal_bounded_batch_labels(spark, base, tmp_path):
                            .select(*stream_rewards.LABEL_COLUMNS), "event_id")
     assert got == expected
     unbounded = ingest.label_rewards(clean, ingest.first_conversions(raw_conv, clean))
-    dropped = unbounded.filter("conversion = 1").count() - sum(1 for v in got.values() if v[5] == 1)
-    assert stream_rewards.beyond_bound_count(spark, out) >= dropped
+    lost = unbounded.filter("conversion = 1").count() - sum(1 for v in got.values() if v[5] == 1)
+    shown = {r.event_id: r.ts for r in clean.filter("click = 1").select("event_id", "ts").collect()}
+    reports = {r.conversion_id: r for r in raw_conv.collect()}.values()
+    late = sum(1 for r in reports if r.event_id in shown and r.converted_at > shown[r.event_id] + dt.timedelta(days=14))
+    dropped = stream_rewards.dropped_reports(raw_conv, clean).collect()
+    assert sum(r.dropped for r in dropped) == late > 0
+    assert sum(r.lost_conversions for r in dropped) == lost
 
 
 def test_stream_rewards_lose_nothing_when_a_backlog_is_split(spark, base, tmp_path):
