@@ -162,7 +162,8 @@ def score_targets(df: DataFrame, offers: list[Offer], models, group: list[str])
     xs = [F.col(f"_x{i}") for i in range(features.N_FEATURES)]
     staged, values = features.with_offer_values(staged, xs, F.col("subscribed"), models, offers)
     best = evaluation.best_value(values, offers, F.col("eligible_offers")).getField("score")
-    rows = staged.select("offer_id", "propensity", "conversion", best.alias("_best"),
+    own = [c for c in group if c not in ("policy", "param")]
+    rows = staged.select(*own, "offer_id", "propensity", "conversion", best.alias("_best"),
                          F.inline("_targets"), *[F.col(f"_v{o.arm_index}") for o in offers])
     chosen = evaluation.value_of({o.offer_id: F.col(f"_v{o.arm_index}") for o in offers}, F.col("target"))
     rows = rows.withColumn("_value", chosen).withColumn("_regret", F.col("_best") - F.col("_value"))
@@ -171,9 +172,9 @@ def score_targets(df: DataFrame, offers: list[Offer], models, group: list[str])
                                     F.avg("_regret").alias("mean_regret"))
 
 
-def policy_backtest(joined: DataFrame, labelled: DataFrame, offers: list[Offer], models,
-                    c: float = 1.0, alpha: float = 0.5) -> DataFrame:
-    """Each policy decides each day's impressions from feedback available before that day.
+def replay(joined: DataFrame, labelled: DataFrame, offers: list[Offer], models, group: list[str],
+           c: float = 1.0, alpha: float = 0.5) -> DataFrame:
+    """Each policy decides each day's impressions from feedback available before that day; metrics per ``group``.
 
     All days of the log are replayed. ``labelled`` holds all labelled impressions, also those of
     prospects without a context, which count for the offers' rates.
@@ -185,12 +186,28 @@ def policy_backtest(joined: DataFrame, labelled: DataFrame, offers: list[Offer],
     # The per-day state has one row per replayed day: a few hundred rows, broadcast.
     day_state = joined.join(F.broadcast(wide), "day", "left")
     targeted = with_policy_targets(day_state, offers, grid, day_models, F.col("day"))
-    scored = score_targets(targeted, offers, models, ["policy"])
+    return score_targets(targeted, offers, models, group)
+
+
+def policy_backtest(joined: DataFrame, labelled: DataFrame, offers: list[Offer], models,
+                    c: float = 1.0, alpha: float = 0.5) -> DataFrame:
+    """The replay's metrics per policy, ranked by mean regret; equal policies share a rank."""
+    scored = replay(joined, labelled, offers, models, ["policy"], c, alpha)
     w = Window.orderBy(F.round("mean_regret", 9).asc())
     return scored.select("policy", "n", "snips", "match_rate", "mean_value", "mean_regret",
                          F.rank().over(w).cast("int").alias("rank"))
 
 
+def policy_backtest_daily(joined: DataFrame, labelled: DataFrame, offers: list[Offer], models,
+                          c: float = 1.0, alpha: float = 0.5) -> DataFrame:
+    """The replay's learning curves: value and regret per policy and day, and their running sums."""
+    daily = replay(joined, labelled, offers, models, ["policy", "day"], c, alpha)
+    so_far = Window.partitionBy("policy").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("policy", "day", F.col("n").alias("decisions"), "mean_value", "mean_regret",
+                        F.sum(F.col("mean_value") * F.col("n")).over(so_far).alias("cum_value"),
+                        F.sum(F.col("mean_regret") * F.col("n")).over(so_far).alias("cum_regret"))
+
+
 UCB_GRID = [0.1, 0.5, 1.0, 2.0, 4.0]
 LINUCB_GRID = [0.1, 0.5, 1.0, 2.0]
 

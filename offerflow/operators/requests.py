@@ -68,6 +68,31 @@ def complete_contexts(requests: DataFrame) -> DataFrame:
     return done.select("request_id", *FIELD_NAMES)
 
 
+# Declared values of the category fields.
+DECLARED = {
+    "job": ["admin.", "blue-collar", "entrepreneur", "housemaid", "management", "retired", "self-employed",
+            "services", "student", "technician", "unemployed", "unknown"],
+    "marital": ["divorced", "married", "single", "unknown"],
+    "education": ["basic.4y", "basic.6y", "basic.9y", "high.school", "illiterate", "professional.course",
+                  "university.degree", "unknown"],
+    "default": ["no", "yes", "unknown"],
+    "housing": ["no", "yes", "unknown"],
+    "loan": ["no", "yes", "unknown"],
+    "contact": ["cellular", "telephone"],
+    "month": ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"],
+    "day_of_week": ["mon", "tue", "wed", "thu", "fri"],
+    "poutcome": ["failure", "nonexistent", "success"],
+}
+
+
+def undeclared_categories(contexts: DataFrame) -> DataFrame:
+    """Category values that are not declared, and whether trimming and lower case would repair them."""
+    found = [F.when(~F.col(field).isin(values), F.struct(
+        F.lit(field).alias("field"), F.col(field).alias("value"),
+        F.lower(F.trim(field)).isin(values).alias("repairable"))) for field, values in DECLARED.items()]
+    return contexts.select("request_id", F.inline(F.array_compact(F.array(*found))))
+
+
 def violations_column() -> Column:
     checks = [
         (F.col("_type_error"), "type"),

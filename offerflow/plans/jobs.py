@@ -400,6 +400,11 @@ def validate_contexts(spark: SparkSession, base_dir: str) -> DataFrame:
     return req_ops.validate_contexts(Pipeline(spark, base_dir).tables.decision_requests)
 
 
+def undeclared_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category values of decision requests that the data dictionary does not declare."""
+    return req_ops.undeclared_categories(complete_contexts(spark, base_dir))
+
+
 def _serve(p: Pipeline, policy_version: str) -> tuple[DataFrame, DataFrame]:
     checked = req_ops.checked_requests(p.tables.decision_requests)
     decided = req_ops.decide_requests(checked, p.standardizer, p.offers, p.linear_model, policy_version)
@@ -458,6 +463,13 @@ def case_pass_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_ops.case_pass_rates(_checked_cases(Pipeline(spark, base_dir, "case_pass_rates")))
 
 
+def case_alpha_sensitivity(spark: SparkSession, base_dir: str,
+                           alphas: tuple[float, ...] = (0.1, 0.5, 1.0, 2.0)) -> DataFrame:
+    """How LinUCB's exploration weight changes which evaluation cases it passes."""
+    p = Pipeline(spark, base_dir, "case_alpha_sensitivity")
+    return case_ops.alpha_sensitivity(_built_cases(p), p.offers, p.linear_model, list(alphas))
+
+
 def policy_scorecard(spark: SparkSession, base_dir: str, policy_version: str = "linear-frozen") -> DataFrame:
     """Scorecard of a fitted policy: modelled conversion, SNIPS, case pass rates, value disparity."""
     p = Pipeline(spark, base_dir, "policy_scorecard")
@@ -611,6 +623,12 @@ def policy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return bt_ops.policy_backtest(p.joined_log, p.labelled, p.offers, p.response_models)
 
 
+def policy_backtest_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learning curves of the replay: value and regret per policy and day, with running sums."""
+    p = Pipeline(spark, base_dir, "policy_backtest_daily")
+    return bt_ops.policy_backtest_daily(p.joined_log, p.labelled, p.offers, p.response_models)
+
+
 def parameter_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensitivity of UCB to c and LinUCB to alpha on the logged traffic."""
     p = Pipeline(spark, base_dir, "parameter_sweep")

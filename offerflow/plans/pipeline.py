@@ -87,26 +87,32 @@ class Pipeline:
     def clean_impressions(self) -> DataFrame:
         return ingest.clean_impressions(self.tables.impressions, self.offers)
 
+    @cached_property
+    def saved_impressions(self) -> DataFrame:
+        """The clean log, written once: the raw log is read and freed of repeats a single time."""
+        return self.stage("impressions", self.clean_impressions)
+
     @cached_property
     def first_conversions(self) -> DataFrame:
-        return ingest.first_conversions(self.tables.conversions, self.clean_impressions)
+        return ingest.first_conversions(self.tables.conversions, self.saved_impressions)
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return ingest.label_rewards(self.clean_impressions, self.first_conversions)
+        return ingest.label_rewards(self.saved_impressions, self.first_conversions)
 
-    def join_contexts(self, log: DataFrame, how: str = "inner") -> DataFrame:
-        """Attach contexts on prospect_id, hot prospects joined by broadcast."""
+    def join_contexts(self, log: DataFrame, how: str = "inner", keys: list | None = None) -> DataFrame:
+        """Attach contexts on prospect_id, hot prospects (``keys``, or found in the log) joined by broadcast."""
         ctx = self.contexts.select("prospect_id", F.col("segment").alias("ctx_segment"),
                                    "features", "eligible_offers", "subscribed")
-        return joins.split_hot_join(log, ctx, "prospect_id", how)
+        return joins.split_hot_join(log, ctx, "prospect_id", how, keys=keys)
 
     @cached_property
     def joined_log(self) -> DataFrame:
         """Labelled impressions with their prospect's context; impressions without one drop."""
         cols = ["event_id", "day", "prospect_id", "offer_id", "arm_index", "propensity", "click",
                 "conversion", "reward_available_day", "policy_version", "ts"]
-        joined = self.join_contexts(self.labelled.select(*cols))
+        hot = joins.hot_keys(self.saved_impressions, "prospect_id")
+        joined = self.join_contexts(self.labelled.select(*cols), keys=hot)
         return self.stage("joined_log", joined)
 
     # -------------------------------------------------------------- models

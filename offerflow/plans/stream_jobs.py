@@ -91,6 +91,15 @@ def stream_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_reward_ops.labels(spark, run.rewards)
 
 
+def stream_rewards_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion reports per day that the reward stream leaves out for coming after 14 days."""
+    run = StreamRun(spark, base_dir, "stream_rewards_dropped")
+    reports = run.path("reports")
+    stream_reward_ops.start_reports(spark, table_path(base_dir, "conversions"), reports, run.checkpoint("reports"))
+    return stream_reward_ops.dropped_reports(spark.read.parquet(reports),
+                                             stream_ingest_ops.clean_rows(spark, run.ingested))
+
+
 def stream_arm_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-offer pulls and conversions as the reward labels arrive; the last snapshot."""
     run = StreamRun(spark, base_dir, "stream_arm_stats")

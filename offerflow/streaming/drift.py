@@ -60,6 +60,7 @@ def start_drift(spark: SparkSession, ingested_dir: str, contexts: DataFrame, edg
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        batch = batch.persist()
         ref_df = s.createDataFrame(ref_rows, "feature string, bin int, r double")
         sizes = batch.groupBy("day", "feature").agg(F.sum("cnt").alias("n"))
         grid = sizes.join(F.broadcast(ref_df), "feature")
@@ -69,6 +70,7 @@ def start_drift(spark: SparkSession, ingested_dir: str, contexts: DataFrame, edg
         psi.select("day", "feature", F.col("n").cast("long").alias("n"), "psi",
                    (F.col("psi") >= ALERT_AT).alias("alert")) \
             .coalesce(1).write.mode("overwrite").parquet(_snapshot_path(out_dir, batch_id))
+        batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", checkpoint)

@@ -71,9 +71,8 @@ def start_linear_stats(spark: SparkSession, rewards_dir: str, contexts: DataFram
     def publish(batch: DataFrame, batch_id: int) -> None:
         grid = offers_frame(batch.sparkSession, offers).select("offer_id", "arm_index")
         full = grid.join(F.broadcast(batch), "offer_id", "left")
-        stats = policies.stats_arrays(full, ("offer_id", "arm_index"))
-        solved = policies.solve_linear(stats).select("offer_id", "n", "theta") \
-            .join(stats.select("offer_id", "a", "b"), "offer_id").select("offer_id", "n", "a", "b", "theta")
+        stats = policies.stats_arrays(full).withColumns({"_a": F.col("a"), "_b": F.col("b")})
+        solved = policies.solve_linear(stats).select("offer_id", "n", F.col("_a").alias("a"), F.col("_b").alias("b"), "theta")
         solved.coalesce(1).write.mode("overwrite").parquet(_snapshot_path(out_dir, batch_id))
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish) \
