@@ -1,7 +1,8 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
 Each page is read once into blocks of text with the path of containers around them. A page votes for
-the innermost container that holds most of its text; paths keep tags and classes but no numbers, so
+the container of its article: the one that holds most of its text, or one around it that adds a title,
+a lead or further sections; paths keep tags and classes but no numbers, so
 pages of one template vote alike. The votes are counted per host, and each page's text is what lies
 under the most voted path that it has.
 """
@@ -37,7 +38,10 @@ OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner breadc
                   "contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice "
                   "notices popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget widgets".split())
-#: A page votes for the innermost container with more than this share of its text.
+#: Elements that hold an article's text, beside any text that ends like a sentence.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+ARTICLE = re.compile(r"/(?:article|main)\b")
+#: A page's vote starts from the innermost container with more than this share of its text.
 MOST = 0.6
 
 BLOCKS = "blocks array<struct<path:string,text:string>>, own string"
@@ -49,17 +53,24 @@ def names_of(attributes: str) -> list[str]:
     return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())
 
 
-def text_blocks(page: str) -> list[tuple[str, str]]:
-    """Blocks of text in page order, each with the path of its containers; known other content is left out."""
-    blocks: list[tuple[str, str]] = []
+def text_blocks(page: str) -> list[tuple[str, str, bool]]:
+    """Blocks of text in page order, each with the path of its containers and whether it reads like an article's text.
+
+    Known other content is left out. Lists of links and loose words do not read like an article.
+    """
+    blocks: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # element, path of its container, content left out
     parts: list[str] = []
+    linked = 0
 
     def end_block() -> None:
+        nonlocal linked
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                blocks.append((stack[-1][1], text))
+                holder = next((e for e, _, _ in reversed(stack) if e not in INLINE), "")
+                blocks.append((stack[-1][1], text, 2 * linked < len(text) and (holder in PROSE or text[-1] in ".!?…。")))
             parts.clear()
+            linked = 0
 
     def close(depth: int) -> None:
         end_block()
@@ -70,6 +81,8 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         tag = MARKUP.search(page, at)
         if not stack[-1][2]:
             parts.append(page[at:tag.start() if tag else len(page)])
+            if any(e == "a" for e, _, _ in stack[-2:]):
+                linked += len(parts[-1])
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
@@ -115,15 +128,27 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def own_vote(blocks: list[tuple[str, str]]) -> str:
-    """The innermost container with most of a page's text."""
+def own_vote(blocks: list[tuple[str, str, bool]]) -> str:
+    """The container of a page's article.
+
+    It is the innermost one with most of the text, or the outermost one around it that adds text of an
+    article, such as a title or a lead. Text outside of the page's article or main element adds nothing.
+    """
     held: Counter[str] = Counter()
-    for path, text in blocks:
+    prose: Counter[str] = Counter()
+    for path, text, article in blocks:
         while path:
             held[path] += len(text)
+            prose[path] += article
             path = path.rpartition("/")[0]
-    total = sum(len(text) for _, text in blocks)
-    return max((p for p, n in held.items() if n > MOST * total), key=lambda p: (p.count("/"), p), default="")
+    total = sum(len(text) for _, text, _ in blocks)
+    best = at = max((p for p, n in held.items() if n > MOST * total), key=lambda p: (p.count("/"), p), default="")
+    while at := at.rpartition("/")[0]:
+        if ARTICLE.search(best) and not ARTICLE.search(at):
+            break
+        if prose[at] > prose[best]:
+            best = at
+    return best
 
 
 def read_blocks(pages: DataFrame) -> DataFrame:
@@ -134,7 +159,7 @@ def read_blocks(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_blocks(page or "") for page in batch]
-            yield pd.DataFrame({"blocks": [[{"path": p, "text": t} for p, t in b] for b in found], "own": list(map(own_vote, found))})
+            yield pd.DataFrame({"blocks": [[{"path": p, "text": t} for p, t, _ in b] for b in found], "own": list(map(own_vote, found))})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     return pages.select("page_id", "url", host.alias("host"), read("html").alias("read")).select("page_id", "url", "host", "read.*")
