@@ -2,9 +2,9 @@
 
 Each page is read once into blocks of text with the path of containers around them. A page votes for
 the container of its article: the one that holds most of its text, or one around it that adds a title,
-a lead or further sections; paths keep tags and classes but no numbers, so
-pages of one template vote alike. The votes are counted per host, and each page's text is what lies
-under the most voted path that it has.
+a lead or further sections; paths keep no numbers, and each vote also counts
+for the path without ids and without any names, so pages of one template vote alike. The votes are
+counted per host, and each page's text is what lies under the most voted path that it has.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerflow.llm.tables import written
+from offerflow.operators.joins import hot_keys
 from offerflow.session import ship_package
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup.
@@ -44,13 +45,17 @@ ARTICLE = re.compile(r"/(?:article|main)\b")
 #: A page's vote starts from the innermost container with more than this share of its text.
 MOST = 0.6
 
-BLOCKS = "blocks array<struct<path:string,text:string>>, own string"
+#: A host with this many pages has its votes copied, so that its pages can look them up in many tasks.
+MANY_PAGES, COPIES = 1000, 64
 
+BLOCKS = "blocks array<struct<path:string,text:string>>, paths array<string>, own string"
 
-def names_of(attributes: str) -> list[str]:
-    """The words of an element's class, id and role."""
-    found = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())
+
+def names_of(attributes: str) -> tuple[list[str], list[str]]:
+    """The words of an element's class and role, and those of its id."""
+    found = NAMES.findall(attributes) if attributes else []
+    words = lambda own: re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(own)).lower()) if own else []
+    return words([a or b or c for name, a, b, c in found if name.lower() != "id"]), words([a or b or c for name, a, b, c in found if name.lower() == "id"])
 
 
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
@@ -117,12 +122,12 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                 if name == "body":
                     close(next((i for i, (e, _, _) in enumerate(stack) if e == "head"), len(stack)))
             _, path, out = stack[-1]
-            words = names_of(tag[3])
+            words, ids = names_of(tag[3])
             in_article = "/article" in path or "/main" in path
             out = out or name in OTHER or name == "header" and not in_article or name not in ("html", "body", "article", "main") and any(
-                w in OTHER_NAMES for w in words)
+                w in OTHER_NAMES for w in words + ids)
             if name not in INLINE and name not in TEXT:
-                path += "/" + ".".join([name, *words])
+                path += "/" + ".".join([name, *words]) + "".join(f"#{w}" for w in ids)
             stack.append((name, path, out))
     end_block()
     return blocks
@@ -151,33 +156,56 @@ def own_vote(blocks: list[tuple[str, str, bool]]) -> str:
     return best
 
 
+def containers(blocks: list[tuple[str, str, bool]]) -> list[str]:
+    """The distinct containers around a page's blocks."""
+    found = set()
+    for path in {path for path, _, _ in blocks}:
+        while path and path not in found:
+            found.add(path)
+            path = path.rpartition("/")[0]
+    return sorted(found)
+
+
 def read_blocks(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, and every page's blocks and vote."""
+    """page_id, url, host, and every page's blocks, containers and vote."""
     ship_package(pages.sparkSession)
 
     @F.pandas_udf(BLOCKS)
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_blocks(page or "") for page in batch]
-            yield pd.DataFrame({"blocks": [[{"path": p, "text": t} for p, t, _ in b] for b in found], "own": list(map(own_vote, found))})
+            yield pd.DataFrame({"blocks": [[{"path": p, "text": t} for p, t, _ in b] for b in found], "paths": list(map(containers, found)), "own": list(map(own_vote, found))})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     return pages.select("page_id", "url", host.alias("host"), read("html").alias("read")).select("page_id", "url", "host", "read.*")
 
 
+def general_paths(path: Column) -> Column:
+    """A path as it is, without ids, and with elements only: names that differ from page to page still agree in the last."""
+    return F.array_distinct(F.array(path, F.regexp_replace(path, "#[^/]*", ""), F.regexp_replace(path, "[.#][^/]*", "")))
+
+
+def chosen_containers(pages: DataFrame) -> DataFrame:
+    """row and ``path``: of each page's own containers, the one with most votes of its host."""
+    hot = F.coalesce(F.col("host").isin(hot_keys(pages, "host", min_rows=MANY_PAGES)), F.lit(False))
+    votes = pages.where("own != ''").select("host", F.explode(general_paths(F.col("own"))).alias("general")).groupBy("host", "general").agg(
+        F.count("*").alias("n"))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(COPIES - 1))).otherwise(F.array(F.lit(0)))
+    own = pages.select("row", "host", "own", F.when(hot, F.pmod(F.xxhash64("row"), F.lit(COPIES)).cast("int")).otherwise(0).alias("copy"),
+                       F.explode("paths").alias("path"))
+    own = own.select("row", "host", "copy", "path", (F.col("path") == F.col("own")).alias("is_own"), F.explode(general_paths(F.col("path"))).alias("general"))
+    counted = own.join(votes.withColumn("copy", F.explode(copies)), ["host", "general", "copy"]).groupBy("row", "path", "is_own").agg(F.sum("n").alias("n"))
+    return counted.groupBy("row").agg(F.max_by("path", F.struct("n", "is_own", F.length("path"), "path")).alias("path"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main ``text`` of every page: its blocks, one a line.
 
     A page without any of its host's voted paths keeps all text that isn't known to be something
     else. Null or empty pages, and pages without text, get an empty text. Pages without a host vote
-    together. Repeated rows stay; ties go to the longer path, then to the first by name.
+    together. Repeated rows stay; ties go to the page's own vote, then to the longer path.
     """
-    blocks = written(read_blocks(pages), "page-blocks")
-    votes = blocks.where("own != ''").groupBy("host", "own").agg(F.count("*").alias("n"))
-    ranked = votes.groupBy("host").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), (-F.length("own")).alias("length"), F.col("own").alias("path")))),
-        lambda v: v["path"]).alias("paths"))
+    blocks = written(read_blocks(pages).withColumn("row", F.monotonically_increasing_id()), "page-blocks")
     under = F.expr("filter(blocks, b -> path is null or b.path = path or startswith(b.path, concat(path, '/')))")
-    path = F.expr("filter(paths, p -> exists(blocks, b -> b.path = p or startswith(b.path, concat(p, '/'))))")
-    return (blocks.join(ranked, "host", "left").withColumn("path", F.get(path, F.lit(0)))
+    return (blocks.select("row", "page_id", "url", "blocks").join(chosen_containers(blocks), "row", "left")
             .select("page_id", "url", F.array_join(F.transform(under, lambda b: b["text"]), "\n").alias("text")))
