@@ -3,12 +3,14 @@
 Three patterns find assignments, access keys and long hexadecimal strings. Beside them, any long
 string of key characters is measured: a window slides over it, and the Shannon entropy of the
 window is updated from the counts of the character that enters and the one that leaves. A string
-whose window reaches its character class's threshold is a secret unless the allow-list knows it.
+whose window reaches its character class's threshold is a secret unless the allow-list knows it;
+where the whole string doesn't reach it, its pieces between separators are measured alone.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ PATTERNS = (
 )
 #: Strings of key characters that are long enough for a window.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: The same without separators: a key behind a name or path is measured by its own form.
+PIECE = r"[A-Za-z0-9]{20,}"
 WINDOW = 20
 #: Least bits a character of the highest window: (strings of this form, bits); the first form counts.
 CLASSES = ((r"^[0-9a-f]+$", 3.0), (r"^([0-9A-Z]+|[0-9a-z]+)$", 3.5), (r"", 3.8))
@@ -70,10 +74,27 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
                        lambda state: F.lit(math.log2(window)) - state["least"] / window)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of all spans, so that what lies around them keeps its place."""
+    def step(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        return F.struct(end.alias("at"), F.concat(state["out"], F.substring(text, state["at"] + 1, start - state["at"]),
+                                                  F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    done = F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                       lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, text: str = "text") -> DataFrame:
     """Add ``secrets``: an array of (start, order, end, kind) by start, in code points, end exclusive.
 
-    Kinds are assign, access, hex and entropy. An entropy span is added where no pattern matched; of
+    Kinds are assign, access, hex and entropy. Entropy spans are sought in what the patterns' spans leave; of
     one kind, spans never overlap. A null or empty text has none. All rows and columns stay, but a
     column named ``secrets`` is replaced. Rows are handled one by one, without a shuffle.
     """
@@ -86,13 +107,19 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, text: str
         suspect = ~F.greatest(F.lit(False), *known, F.lit(False))
         return F.when(suspect, window_entropy(span["value"]) >= least).otherwise(F.lit(False))
 
-    def together(pair: Column) -> Column:
-        """Both kinds of spans; the array of a pair binds each side once."""
-        apart = F.filter(pair["more"], lambda m: ~F.exists(pair["base"], lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-        return F.sort_array(F.concat(pair["base"], F.filter(apart, high)))
+    def entropy_spans(rest: Column) -> Column:
+        def with_pieces(strings: Column) -> Column:
+            return bound(F.filter(strings, high), lambda found: F.concat(found, F.filter(pieces(strings, found), high)))
+
+        def pieces(strings: Column, found: Column) -> Column:
+            """Parts of strings that are not secrets as a whole."""
+            known = lambda p: F.exists(found, lambda f: (f["start"] <= p["start"]) & (p["end"] <= f["end"])) | F.exists(
+                strings, lambda s: (s["start"] == p["start"]) & (s["end"] == p["end"]))
+            return F.filter(spans_of(rest, PIECE, "entropy", len(PATTERNS)), lambda p: ~known(p))
+
+        return bound(spans_of(rest, CANDIDATE, "entropy", len(PATTERNS)), with_pieces)
 
-    more = spans_of(whole, CANDIDATE, "entropy", len(PATTERNS))
-    spans = F.transform(F.array(F.struct(base.alias("base"), more.alias("more"))), together)[0]
+    spans = bound(base, lambda own: F.sort_array(F.concat(own, bound(blanked(whole, own), entropy_spans))))
     return docs.withColumn("secrets", F.transform(spans, lambda s: s.dropFields("value")))
 
 
