@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerflow.llm.centroids import cluster_vectors
 from offerflow.llm.decontaminate import find_items
 from offerflow.llm.html_text import extract_text
 from offerflow.llm.language import identify_languages
+from offerflow.llm.neighbours import nearest_neighbours
 from offerflow.llm.packing import pack_documents
+from offerflow.llm.periodic_runs import repeated_runs
 from offerflow.llm.quality import rate_documents
 from offerflow.llm.secrets import find_secrets, span_list
 from offerflow.llm.simhash import near_duplicates
@@ -75,3 +78,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact k-means of all embeddings in integers: 16 clusters after three rounds."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.expr("vec_id % 20 = 0"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the one repeated most often, and digests of all runs and of the text without them."""
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return repeated_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
