@@ -44,6 +44,25 @@ def off_policy_value(scored: DataFrame, group: list[str], target: str = "target_
     return scored.agg(*aggs)
 
 
+def doubly_robust_value(scored: DataFrame, group: str, scores: dict[str, Column]) -> DataFrame:
+    """Value of a target policy per group and for 'all', with the standard error of its gain over the logging policy.
+
+    The model's score of the target offer is corrected, where the target equals the logged offer, by what the
+    reward differs from the logged offer's score, weighted by 1 / propensity. ``scores`` must come from a
+    model that was not fitted on these rows. ``better`` says that the gain is positive beyond 1.96 standard errors.
+    """
+    match = F.coalesce(F.col("target_offer_id") == F.col("offer_id"), F.lit(False))
+    r = F.col("conversion").cast("double")
+    value = value_of(scores, F.col("target_offer_id")) + F.when(
+        match, (r - value_of(scores, F.col("offer_id"))) / F.col("propensity")).otherwise(F.lit(0.0))
+    rows = scored.select(F.col(group).alias("segment"), r.alias("r"), value.alias("d"))
+    out = rows.rollup("segment").agg(F.count(F.lit(1)).alias("n"), F.avg("r").alias("logged_value"), F.avg("d").alias("dr_value"),
+                                     F.avg(F.col("d") - F.col("r")).alias("gain"),
+                                     (F.stddev_samp(F.col("d") - F.col("r")) / F.sqrt(F.count(F.lit(1)))).alias("gain_se")).where("n > 0")
+    better = F.coalesce(F.col("gain") - 1.96 * F.col("gain_se") > 0, F.lit(False))
+    return out.select(F.coalesce("segment", F.lit("all")).alias("segment"), "n", "logged_value", "dr_value", "gain", "gain_se", better.alias("better"))
+
+
 def best_value(values: dict[str, Column], offers: list[Offer], eligible: Column) -> Column:
     """struct(score, neg_arm, arm_index, offer_id) of the eligible offer with the highest value."""
     return pick_best((F.array_contains(eligible, F.lit(o.offer_id)), values[o.offer_id],

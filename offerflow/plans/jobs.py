@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from offerflow.operators import profiling as prof_ops
 from offerflow.operators import reports as rep_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import retrieval as retr_ops
-from offerflow.operators import catalog, evaluation, features, ingest, neural, policies, sampling
+from offerflow.operators import catalog, evaluation, features, ingest, neural, policies, retraining, sampling
 from offerflow.plans.pipeline import Pipeline
+from offerflow.session import lasting_dir
 from offerflow.sources import cases as case_io
 from offerflow.sources import store
+from offerflow.sources.rewards import RewardTables
 
 
 def segment_policy_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,6 +81,18 @@ def label_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*ingest.LABEL_COLUMNS)
 
 
+def refresh_rewards(spark: SparkSession, base_dir: str, location: str | None = None, until: date | None = None) -> DataFrame:
+    """Bring the lasting impression and reward tables up to date; per delivery, what it added and corrected.
+
+    The tables lie below ``location``, or else where the last run over ``base_dir`` left them, and
+    ``sources.rewards.RewardTables`` reads them. ``until`` stops after the deliveries of a date.
+    """
+    p = Pipeline(spark, base_dir)
+    tables = RewardTables(spark, location or lasting_dir(spark, base_dir, "rewards"))
+    tables.load(p.tables.impressions, p.tables.conversions, p.offers, until)
+    return tables.deliveries()
+
+
 def cases_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The evaluation cases written as JSON Lines and read back with their declared schema."""
     p = Pipeline(spark, base_dir, "cases_roundtrip")
@@ -286,6 +302,40 @@ def off_policy_value(spark: SparkSession, base_dir: str) -> DataFrame:
         "policy_version", "n", "logged_value", "ips", "snips", "match_rate")
 
 
+def doubly_robust_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the linear policy beats the logging policy on later traffic than it was fitted on, per segment.
+
+    Fitted before the log's median day and judged from it on.
+    """
+    p = Pipeline(spark, base_dir, "doubly_robust_value")
+    later = F.col("day") >= drift_ops.median_day(p.saved_impressions)
+    model = policies.load_linear_model(policies.solve_linear(policies.linear_stats(p.joined_log.where(~later), p.offers)))
+    scored = policies.decide_linear(p.joined_log.where(later), p.offers, model, prefix="target_")
+    return evaluation.doubly_robust_value(scored, "ctx_segment", policies.linear_scores(model, policies.model_inputs()))
+
+
+def weekly_retraining(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retrain every week on outcomes known by then, test on the week's traffic, and report drift.
+
+    Each week's model is written under a version of its own.
+    """
+    p = Pipeline(spark, base_dir, "weekly_retraining")
+    log = p.joined_log
+    weeks = sorted(w for (w,) in log.select(F.floor(F.col("day") / retraining.WEEK).cast("int")).distinct().collect())
+    first = log.agg(retraining.first_week(F.min("day") + ingest.CENSOR_DAYS)).first()[0]
+    weeks = [w for w in weeks if w >= first]  # the others have nothing to learn from
+    if not weeks:
+        return spark.createDataFrame([], retraining.REPORT)
+    table = p.stage("models", retraining.weekly_models(log, p.offers, weeks).withColumn(
+        "policy_version", F.format_string("linear-week-%03d", "week")), partition_by="policy_version")
+    models: dict[int, dict[str, policies.LinearArm]] = {w: {} for w in weeks}
+    for r in table.collect():  # one row per week and catalog offer
+        models[r.week][r.offer_id] = policies.LinearArm(int(r.n), tuple(r.theta), tuple(r.width))
+    trained = table.groupBy("week").agg(F.sum("n").alias("n_train"))
+    return retraining.weekly_report(retraining.weekly_values(log, p.offers, models), retraining.weekly_values(log, p.offers, models, weeks[0]),
+                                    trained, retraining.weekly_drift(log, weeks))
+
+
 def model_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Modelled value of the linear policy and of the best eligible offer, with lift over logging."""
     p = Pipeline(spark, base_dir, "model_value")
@@ -372,7 +422,7 @@ def recent_decisions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFra
 def best_offer_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most frequent modelled-best eligible offer per segment over the logged traffic."""
     p = Pipeline(spark, base_dir)
-    imps = p.clean_impressions.select("event_id", "prospect_id")
+    imps = p.saved_impressions.select("event_id", "prospect_id")
     log = p.join_contexts(imps)
     log = log.select("*", *[c.alias(f"_x{i}") for i, c in
                             enumerate(policies.model_inputs()[: features.N_FEATURES])])
@@ -558,15 +608,15 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reference window before the median day of the clean log, current window from it."""
-    return drift_ops.split_windows(Pipeline(spark, base_dir).clean_impressions)
+    return drift_ops.split_windows(Pipeline(spark, base_dir, "split_windows").saved_impressions)
 
 
 def _windowed(p: Pipeline, labelled: bool) -> DataFrame:
-    m = drift_ops.median_day(p.clean_impressions)
+    m = drift_ops.median_day(p.saved_impressions)
     if labelled:
         log = p.join_contexts(p.labelled.select("event_id", "prospect_id", "day", "conversion"))
     else:
-        log = p.join_contexts(p.clean_impressions.select("event_id", "prospect_id", "day"))
+        log = p.join_contexts(p.saved_impressions.select("event_id", "prospect_id", "day"))
     return log.withColumn("window", drift_ops.window_column(m))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import tempfile
@@ -60,6 +61,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/offerflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder below the shared root where later runs over the same input folder continue."""
+    return f"{shared_root(spark)}/offerflow/tables/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 
