@@ -8,6 +8,7 @@ weeks there are.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from offerflow.operators.catalog import Offer, offers_frame
 from offerflow.operators.ingest import CENSOR_DAYS
 
 WEEK = 7
+#: The date of day 0 of the logs.
+LOG_START = date(2024, 3, 1)
 REPORT = ("week int, n bigint, n_train bigint, snips double, frozen_snips double, max_psi double, reward_change double, "
           "triggers array<string>")
 
@@ -27,25 +30,55 @@ def first_week(day: Column) -> Column:
     return F.ceil(day / F.lit(float(WEEK))).cast("int")
 
 
-def weekly_models(joined: DataFrame, offers: list[Offer], weeks: list[int]) -> DataFrame:
-    """week, offer_id, arm_index, n, theta and width: the ridge model of each week from outcomes known at its start."""
-    joins, known = first_week(F.col("day") + CENSOR_DAYS), first_week(F.col("reward_available_day"))
-    rows = joined.select("offer_id", "features", joins.alias("week"), F.greatest(joins, known).alias("known"), "conversion")
-    at_once = rows.withColumn("r", F.when(F.col("known") == F.col("week"), F.col("conversion")).otherwise(0))
-    later = rows.where("conversion = 1 and known > week").withColumn("week", F.col("known")).withColumn("r", F.lit(1))
-    group = ("offer_id", "week")
+def training_sums(joined: DataFrame, period: str, joins: Column, known: Column) -> DataFrame:
+    """What each period adds to every offer's ridge sums: its new impressions, and rewards that became known.
+
+    ``joins`` is the period in which an impression joins the training set, ``known`` the one in which its
+    conversion is known (null without one). A conversion known later than its impression joined adds its
+    reward alone, so the running sums always equal those over all rows with their present labels.
+    """
+    rows = joined.select("offer_id", "features", joins.alias(period), known.alias("known"))
+    at_once = rows.withColumn("r", F.coalesce(F.col("known") <= F.col(period), F.lit(False)).cast("int"))
+    later = rows.where(F.col("known") > F.col(period)).withColumn(period, F.col("known")).withColumn("r", F.lit(1))
+    group = ("offer_id", period)
     first, second = policies.linear_sums(at_once, "r", group), policies.linear_sums(later, "r", group)
-    # Impressions counted before add their reward only.
     second = second.select(*[F.col(c) if c in group or c.startswith("b_") else F.lit(0).cast(t).alias(c) for c, t in second.dtypes])
-    sums = [c for c in first.columns if c not in group]
-    weekly = first.unionByName(second).groupBy(*group).agg(*[F.sum(c).alias(c) for c in sums])
-    grid = offers_frame(joined.sparkSession, offers).select("offer_id", "arm_index")
-    total = grid.join(weekly, "offer_id").where(F.col("week") <= max(weeks, default=0))
-    asked = grid.select("offer_id", "arm_index", F.explode(F.array(*[F.lit(w) for w in weeks])).alias("week"))
-    every = total.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    so_far = Window.partitionBy("offer_id").orderBy("week")
-    running = every.select("offer_id", "arm_index", "week", "asked", *[F.sum(c).over(so_far).alias(c) for c in sums]).where("asked")
-    return policies.solve_linear(policies.stats_arrays(running, ("week", "offer_id", "arm_index")))
+    return first.unionByName(second).groupBy(*group).agg(*[F.sum(c).alias(c) for c in first.columns if c not in group])
+
+
+def running_models(sums: DataFrame, offers: list[Offer], period: str, asked: list) -> DataFrame:
+    """The ridge model of every offer after each of the periods ``asked`` for, from the sums up to and including it.
+
+    Columns: the period, offer_id, arm_index, n, successes, theta and width.
+    """
+    grid = offers_frame(sums.sparkSession, offers).select("offer_id", "arm_index")
+    columns = [c for c in sums.columns if c not in ("offer_id", period)]
+    wanted = grid.withColumn(period, F.explode(F.array(*[F.lit(a) for a in asked]))).withColumn("asked", F.lit(True))
+    every = grid.join(sums, "offer_id").withColumn("asked", F.lit(False)).unionByName(wanted, allowMissingColumns=True)
+    so_far = Window.partitionBy("offer_id").orderBy(period)
+    running = every.select("offer_id", "arm_index", period, "asked", *[F.sum(c).over(so_far).alias(c) for c in columns]).where("asked")
+    # The last of a context's inputs is 1, so its sum of rewards counts the conversions.
+    successes = F.coalesce(F.round(f"b_{policies.DIM - 1}"), F.lit(0)).cast("long").alias("successes")
+    stats = policies.stats_arrays(running.withColumn("successes", successes), (period, "offer_id", "arm_index", "successes"))
+    return policies.solve_linear(stats)
+
+
+def weekly_models(joined: DataFrame, offers: list[Offer], weeks: list[int]) -> DataFrame:
+    """week, offer_id, arm_index, n, successes, theta and width: each week's ridge model from outcomes known at its start."""
+    known = F.when(F.col("conversion") == 1, first_week(F.col("reward_available_day")))
+    sums = training_sums(joined, "week", first_week(F.col("day") + CENSOR_DAYS), known)
+    return running_models(sums, offers, "week", weeks)
+
+
+def delivery_sums(outcomes: DataFrame, after: date | None, until: date) -> DataFrame:
+    """What the deliveries after one date, up to and including another, add to the training sums.
+
+    An impression joins once it is delivered and 14 days have passed since it was shown; ``outcomes`` has its
+    ``features`` and when it was ``delivered`` and its conversion ``known``.
+    """
+    shown = F.date_add(F.lit(LOG_START), F.col("day") + CENSOR_DAYS)
+    sums = training_sums(outcomes, "delivery_date", F.greatest("delivered", shown), F.col("known"))
+    return sums.where(F.col("delivery_date") <= F.lit(until)).where(F.lit(True) if after is None else F.col("delivery_date") > F.lit(after))
 
 
 def weekly_values(joined: DataFrame, offers: list[Offer], models: dict[int, dict[str, policies.LinearArm]], fixed: int | None = None) -> DataFrame:

@@ -336,6 +336,37 @@ def weekly_retraining(spark: SparkSession, base_dir: str) -> DataFrame:
                                     trained, retraining.weekly_drift(log, weeks))
 
 
+def refresh_model(spark: SparkSession, base_dir: str, location: str | None = None, until: date | None = None) -> DataFrame:
+    """Publish the linear policy anew after every delivery, with late outcomes counted: one row per delivery and offer.
+
+    Deliveries are loaded as by ``refresh_rewards``, into the same tables. The training sums that each delivery adds are
+    kept beside them, so a later run reads the log only for what is new; the models equal full refits on the
+    labels of their day. Each delivery's model is written under its date as ``policy_version``.
+    """
+    p = Pipeline(spark, base_dir)
+    root = location or lasting_dir(spark, base_dir, "rewards")
+    tables = RewardTables(spark, root)
+    tables.load(p.tables.impressions, p.tables.conversions, p.offers, until)
+    dates = [d for (d,) in tables.deliveries().select("delivery_date").orderBy("delivery_date").collect()]
+    if not dates:
+        return spark.createDataFrame([], "delivery_date date, offer_id string, n bigint, successes bigint, theta array<double>")
+    sums = store.read_if_exists(spark, f"{root}/training_sums")
+    done = sums.agg(F.max("through")).first()[0] if sums is not None else None
+    if done is None or done < dates[-1]:
+        log = p.join_contexts(tables.outcomes())
+        # One file holds all that a run adds, so a stopped run adds nothing. Its first row says how far it came.
+        new = retraining.delivery_sums(log, done, dates[-1]).withColumn("through", F.lit(dates[-1]))
+        mark = spark.createDataFrame([(dates[-1],)], "through date")
+        new.unionByName(mark, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(f"{root}/training_sums")
+        sums = spark.read.parquet(f"{root}/training_sums")
+    model = retraining.running_models(sums.drop("through").where("offer_id is not null"), p.offers, "delivery_date", dates)
+    model = model.select(F.col("delivery_date").cast("string").alias("policy_version"), "delivery_date", "offer_id", "arm_index", "n", "successes",
+                         F.when(F.col("n") > 0, F.col("theta")).otherwise(F.array_repeat(F.lit(0.0), policies.DIM)).alias("theta"))
+    store.append_new(model, f"{root}/models", ["policy_version", "offer_id"], "policy_version")
+    return spark.read.schema(model.schema).parquet(f"{root}/models").where(F.col("delivery_date") <= F.lit(dates[-1])).select(
+        "delivery_date", "offer_id", "n", "successes", "theta")
+
+
 def model_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Modelled value of the linear policy and of the best eligible offer, with lift over logging."""
     p = Pipeline(spark, base_dir, "model_value")

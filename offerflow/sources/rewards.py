@@ -24,7 +24,7 @@ COMMIT = """number int, run string, impression_runs array<string>, label_runs ma
  deliveries array<struct<delivery_date:date,new_events:bigint,relabelled:bigint,events:bigint,conversions:bigint>>"""
 IMPRESSION = """event_id long, ts timestamp, prospect_id long, segment string, offer_id string, arm_index int, n_eligible int, propensity double,
  click int, policy_version string, received_at timestamp, delivered date, run string, day int"""
-FIRST = "event_id long, conversion_id long, converted_at timestamp, run string, day int"
+FIRST = "event_id long, conversion_id long, converted_at timestamp, known date, run string, day int"
 REPORT = "event_id long, conversion_id long, converted_at timestamp, delivered date"
 REWARD = """event_id long, prospect_id long, offer_id string, propensity double, click int, conversion int, reward_delay_days int,
  reward_available_day int, censored boolean, run string, day int"""
@@ -53,6 +53,13 @@ class RewardTables:
         commit = self.last_commit()
         return self.read("impressions", IMPRESSION, set(commit.impression_runs) if commit else set())
 
+    def outcomes(self) -> DataFrame:
+        """Every stored impression with its offer and prospect, when it was delivered, and when its conversion became known."""
+        commit = self.last_commit()
+        runs = commit.label_runs if commit else {}
+        known = self.read("first_conversions", FIRST, set(runs.values()), runs).select("event_id", "known")
+        return self.impressions().select("event_id", "day", "prospect_id", "offer_id", "delivered").join(known, "event_id", "left")
+
     def rewards(self) -> DataFrame:
         """Every stored impression with its present label."""
         commit = self.last_commit()
@@ -116,7 +123,9 @@ class RewardTables:
 
         steps = saved(label_steps(matched, known_firsts(matched.where("reason is null"))[1]), "label_steps")
         days, old = known_firsts(steps.select("day").union(new.select("day")))
-        best = steps.groupBy("event_id", "day").agg(F.min("first").alias("first")).select("event_id", "first.conversion_id", "first.converted_at", "day")
+        best = steps.groupBy("event_id", "day").agg(F.min("first").alias("first"), F.min("delivered").alias("since")).join(
+            old.select("event_id", "known"), "event_id", "left").select(
+            "event_id", "day", "first.conversion_id", "first.converted_at", F.least("known", "since").alias("known"))
         firsts = saved(old.join(best, "event_id", "left_anti").select(best.columns).union(best), "first_conversions", by_day=True)
         of_days = [df.where(F.col("day").isin(days)).select(ingest.CLEAN_IMPRESSION_COLUMNS) for df in (known, new)]
         labels = ingest.label_rewards(reduce(DataFrame.union, of_days), firsts)

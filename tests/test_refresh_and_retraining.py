@@ -98,6 +98,28 @@ def test_the_job_continues_where_it_stopped(spark, sf0001, tmp_path):
     assert RewardTables(spark, str(tmp_path)).rewards().select(labelled.columns).exceptAll(labelled).count() == 0
 
 
+def test_refreshed_models_equal_full_refits(spark, sf0001, raw, tmp_path):
+    """In two runs; each compared with a ridge model over the labels that held after its delivery."""
+    first = jobs.refresh_model(spark, sf0001, str(tmp_path), until=date(2024, 4, 10)).collect()
+    found = jobs.refresh_model(spark, sf0001, str(tmp_path)).collect()
+    as_text = lambda rows: {str(r) for r in rows}
+    assert as_text(first) <= as_text(found) == as_text(jobs.refresh_model(spark, sf0001, str(tmp_path)).collect())
+    by_key = {(r.delivery_date, r.offer_id): r for r in found}
+    assert len(by_key) == len(found) == 8 * RewardTables(spark, str(tmp_path)).deliveries().count()
+    _, clean, conversions = clean_frames(raw)
+    contexts = {r.prospect_id: [*r.features, 1.0] for r in Pipeline(spark, sf0001).contexts.collect()}
+    for day in (date(2024, 3, 5), date(2024, 4, 10), date(2024, 4, 11), date(2024, 5, 20), max(r.delivery_date for r in found)):
+        labels = labels_by(clean, conversions, day)
+        rows = clean.drop_duplicates("event_id").set_index("event_id").join(labels.conversion, how="inner")
+        rows = rows[(rows.day + 14 <= (day - date(2024, 3, 1)).days) & rows.prospect_id.isin(list(contexts))]
+        for offer in {r.offer_id for r in found}:
+            own = rows[rows.offer_id == offer]
+            x = np.array([contexts[int(i)] for i in own.prospect_id]).reshape(-1, 12)
+            got = by_key[day, offer]
+            assert (got.n, got.successes) == (len(own), own.conversion.sum())
+            assert got.theta == pytest.approx(np.linalg.solve(np.eye(12) + x.T @ x, x.T @ own.conversion.to_numpy(float)).tolist(), abs=1e-9)
+
+
 # ---------------------------------------------------------------- policies on later traffic
 
 JOINED = ("event_id long, day int, offer_id string, propensity double, conversion int, reward_available_day int, ctx_segment string, "
