@@ -21,11 +21,11 @@ from offerflow.session import ship_package
 
 UNKNOWN = "und"
 #: Most characters of sample text for all languages together, and for one of them.
-SAMPLE_CHARS, LANGUAGE_CHARS = 2_000_000, 40_000
-#: About how many documents a language's sample comes from, and how much of one is used.
-SAMPLE_DOCS, DOC_CHARS = 200, 400
-#: Characters with a code of their own; rarer letters share one.
-LETTERS = 60
+SAMPLE_CHARS, LANGUAGE_CHARS = 250_000, 25_000
+#: Length of the passages that a sample is made of, each from somewhere in a document of its own.
+PASSAGE_CHARS = 400
+#: Letters that have a code of their own in a language, and codes that its other letters share.
+LETTERS, SHARED = 40, 8
 #: Texts are parsed in fragments of this length, side by side; a phrase ends with its fragment.
 FRAGMENT = 256
 #: Characters parsed at a time.
@@ -38,11 +38,13 @@ def sample_texts(docs: DataFrame, labels: Column, text: str = "text") -> list[tu
     counts = {lang: n for lang, n in labelled.groupBy("lang").agg(F.count("*")).collect()}
     if not counts:
         return []
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     most = min(LANGUAGE_CHARS, SAMPLE_CHARS // len(counts))
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, most / PASSAGE_CHARS / n))])
+    turn = F.xxhash64("doc_id", F.lit("sample"))
+    drawn = labelled.where(F.pmod(turn, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.lit(1), F.length("text") - PASSAGE_CHARS + 1)).cast("int")
     texts = {lang: "" for lang in sorted(counts)}
-    for lang, part in sorted(drawn.select("lang", F.substring("text", 1, DOC_CHARS)).collect()):
+    for _, lang, part in sorted(drawn.select(turn, "lang", F.substring(F.col("text"), begin, F.lit(PASSAGE_CHARS))).collect()):
         texts[lang] += f"{part}\n"
     return [(lang, part[:most]) for lang, part in texts.items() if part]
 
@@ -79,68 +81,84 @@ def automaton(codes: list[int], n_codes: int) -> np.ndarray:
     return table
 
 
+def letter_codes(text: str) -> np.ndarray:
+    """A language's code of every character: 0 padding, 1 no letter, 2 a letter that its sample lacks, then its own letters."""
+    codes = np.where(LETTER, 2, 1).astype(np.uint8)
+    own = pd.Series(characters(text)).value_counts(sort=False).sort_values(ascending=False, kind="stable").index.to_numpy()
+    own = own[LETTER[own]]
+    codes[own[:LETTERS]] = 3 + np.arange(len(own[:LETTERS]))
+    codes[own[LETTERS:]] = 3 + LETTERS + own[LETTERS:] % SHARED
+    codes[0] = 0
+    return codes
+
+
+#: Which characters are letters.
+LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
+CODES = 3 + LETTERS + SHARED
+
+
+def characters(text: str) -> np.ndarray:
+    """The text's characters in lower case; 0 stays free for padding."""
+    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
+    return np.clip(points, 1, (1 << 16) - 1).astype(np.uint16)
+
+
 @dataclass
 class LanguageModel:
     """The automata of all languages in one table.
 
     ``moves[state + code]`` is twice the next state's row, plus one where the phrase ended before
-    the code. Code 0 is padding, 1 all that is no letter, 2 a letter without a code of its own.
+    the code. Every language codes characters in its own way, so that many scripts need no larger table.
     """
 
     languages: list[str]
     roots: np.ndarray
     costs: np.ndarray
-    codes: np.ndarray
+    codes: list[np.ndarray]
     moves: np.ndarray
 
     @classmethod
     def fit(cls, samples: list[tuple[str, str]]) -> LanguageModel:
-        chars = pd.Series(list("".join(text.lower() for _, text in samples)), dtype=object)
-        common = [c for c in chars[chars.map(str.isalpha).astype(bool)].value_counts().index[:LETTERS] if ord(c) < 1 << 16]
-        codes = np.array([2 if chr(i).isalpha() else 1 for i in range(1 << 16)], dtype=np.uint8)
-        codes[[ord(c) for c in common]] = np.arange(3, 3 + len(common))
-        n, tables, roots, row = 3 + len(common), [], [], 0
-        for _, text in samples:
-            table = automaton(cls.encode(codes, text).tolist(), n)
+        codes = [letter_codes(text) for _, text in samples]
+        tables, roots, row = [], [], 0
+        for own, (_, text) in zip(codes, samples):
+            table = automaton(own[characters(text)].tolist(), CODES)
             restart = np.maximum(table[0], 0)
             ended = table < 0
-            table = 2 * n * (np.where(ended, restart, table) + row) + ended
-            table[:, 0] = 2 * n * (np.arange(len(table)) + row)
+            table = 2 * CODES * (np.where(ended, restart, table) + row) + ended
+            table[:, 0] = 2 * CODES * (np.arange(len(table)) + row)
             tables.append(table.astype(np.int32))
-            roots.append(n * row)
+            roots.append(CODES * row)
             row += len(table)
         costs = np.array([math.log2(len(text) + 1) for _, text in samples])
         moves = np.concatenate(tables).ravel() if tables else np.empty(0, np.int32)
         return cls([lang for lang, _ in samples], np.array(roots, np.int32), costs, codes, moves)
 
-    @staticmethod
-    def encode(codes: np.ndarray, text: str) -> np.ndarray:
-        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-        return codes[np.minimum(points, (1 << 16) - 1)]
-
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text (a row) needs in each language (a column)."""
         counts = [-(-len(t) // FRAGMENT) for t in texts]
         ends = np.cumsum(counts)
-        flat = np.zeros((int(ends[-1]), FRAGMENT), dtype=np.uint8)
+        flat = np.zeros((int(ends[-1]), FRAGMENT), dtype=np.uint16)
         for text, end, count in zip(texts, ends, counts):
             flat[end - count:end].reshape(-1)[:len(text)] = text
-        steps = np.ascontiguousarray(flat.T)
-        state = np.repeat(self.roots[:, None], len(flat), axis=1)
-        ended = np.zeros(state.shape, dtype=np.int32)
-        for codes in steps:
-            found = self.moves[state + codes]
-            ended += found & 1
-            state = found >> 1
-        return np.add.reduceat(ended + 1, ends - counts, axis=1).T
+        steps, found = np.ascontiguousarray(flat.T), []
+        for root, own in zip(self.roots, self.codes):
+            state = np.full(len(flat), root)
+            ended = np.ones(len(flat), dtype=np.int32)
+            for codes in own[steps]:
+                move = self.moves[state + codes]
+                ended += move & 1
+                state = move >> 1
+            found.append(np.add.reduceat(ended, ends - counts))
+        return np.column_stack(found)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score of each text; ``und`` and 0 where there is no letter to go by."""
         langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if not self.languages:
             return langs, scores
-        coded = [self.encode(self.codes, t or "") for t in texts]
-        some = [i for i, c in enumerate(coded) if (c > 1).any()]
+        coded = [characters(t or "") for t in texts]
+        some = [i for i, c in enumerate(coded) if LETTER[c].any()]
         if some:
             bits = self.phrases([coded[i] for i in some]) * self.costs
             best = bits.argmin(axis=1)
@@ -170,5 +188,7 @@ def identify_languages(docs: DataFrame, labels: Column, text: str = "text") -> D
             found = [model.predict(part.tolist()) for _, part in batch.groupby(group, sort=False)]
             yield pd.DataFrame({"lang_pred": [x for langs, _ in found for x in langs], "score": [x for _, s in found for x in s]})
 
+    # Without this, a filter on the result would run the model a second time, in a worker of its own.
+    predict = predict.asNondeterministic()
     return docs.withColumn("_found", predict(text)).withColumns(
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
