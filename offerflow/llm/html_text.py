@@ -1,10 +1,14 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
-Each page is read once into blocks of text with the path of containers around them. A page votes for
+Each page is read into blocks of text with the path of containers around them. A page votes for
 the container of its article: the one that holds most of its text, or one around it that adds a title,
 a lead or further sections; paths keep no numbers, and each vote also counts
 for the path without ids and without any names, so pages of one template vote alike. The votes are
-counted per host, and each page's text is what lies under the most voted path that it has.
+counted per host, and a second reading takes from each page what lies under the most voted path that it has.
+
+Menus, adverts and the like are known by their elements and by words in class names. Such a word can
+also stand on a layout or a topic ("has-sidebar", "social-science"), so an element isn't left out for its names
+while it holds the page's main element or most of its prose.
 """
 
 from __future__ import annotations
@@ -34,11 +38,17 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 #: Blocks of text; any other element is a container.
 TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption summary".split())
 #: Elements and words of class, id or role names whose content is not the page's main text.
-OTHER = set("head nav footer aside form button select dialog menu object canvas audio video".split())
+OTHER = set("head nav footer aside button select dialog menu object canvas audio video".split())
 OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
                   "contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice "
                   "notices popup promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget widgets".split())
+#: Of these, the names of what readers wrote; it may be longer than the article.
+COMMENTS = set("comment comments disqus replies respond".split())
+#: Words before a name that speak of the layout: "has-sidebar" is no sidebar.
+ABOUT = set("has no with without".split())
+#: An element named like other content is main text from this many paragraphs and headings on, if it holds most of them.
+MAIN_BLOCKS = 3
 #: Elements that hold an article's text, beside any text that ends like a sentence.
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 ARTICLE = re.compile(r"/(?:article|main)\b")
@@ -48,14 +58,34 @@ MOST = 0.6
 #: A host with this many pages has its votes copied, so that its pages can look them up in many tasks.
 MANY_PAGES, COPIES = 1000, 64
 
-BLOCKS = "blocks array<struct<path:string,text:string>>, paths array<string>, own string"
+VOTES = "paths array<string>, own string"
+
+
+def words_of(names: list[str]) -> list[str]:
+    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names)).lower()) if names else []
+
 
+def names_of(attributes: str) -> tuple[list[str], list[str], set[str]]:
+    """The words of an element's class and role, those of its id, and which of them name other content."""
+    if not attributes or not (found := NAMES.findall(attributes)):
+        return [], [], set()
+    classes, ids = ([a or b or c for name, a, b, c in found if (name.lower() == "id") == is_id] for is_id in (False, True))
+    other = {w for name in " ".join(classes + ids).split() if (words := words_of([name])) and words[0] not in ABOUT for w in words}
+    return words_of(classes), words_of(ids), other & OTHER_NAMES
 
-def names_of(attributes: str) -> tuple[list[str], list[str]]:
-    """The words of an element's class and role, and those of its id."""
-    found = NAMES.findall(attributes) if attributes else []
-    words = lambda own: re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(own)).lower()) if own else []
-    return words([a or b or c for name, a, b, c in found if name.lower() != "id"]), words([a or b or c for name, a, b, c in found if name.lower() == "id"])
+
+def main_text(blocks: list[tuple[str, str, bool, tuple[int, ...]]], doubted: list[str]) -> list[tuple[str, str, bool]]:
+    """The blocks that lie in no element of other content, once it is known how much each of these elements holds.
+
+    ``doubted`` says of each such element whether it holds the page's main element (main), comments, or neither.
+    """
+    prose = Counter()
+    for _, text, article, inside in blocks:
+        if article and not any(doubted[i] == "comments" for i in inside):
+            prose.update((*inside, -1))
+    out = {i for i, kind in enumerate(doubted)
+           if kind != "main" and (kind == "comments" or prose[i] < MAIN_BLOCKS or 2 * prose[i] <= prose[-1])}
+    return [(path, text, article) for path, text, article, inside in blocks if out.isdisjoint(inside)]
 
 
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
@@ -63,8 +93,10 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
 
     Known other content is left out. Lists of links and loose words do not read like an article.
     """
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # element, path of its container, content left out
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    doubted: list[str] = []
+    # element, path of its container, content left out, elements around it that may be other content
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     parts: list[str] = []
     linked = 0
 
@@ -72,8 +104,8 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         nonlocal linked
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                holder = next((e for e, _, _ in reversed(stack) if e not in INLINE), "")
-                blocks.append((stack[-1][1], text, 2 * linked < len(text) and (holder in PROSE or text[-1] in ".!?…。")))
+                holder = next((e for e, *_ in reversed(stack) if e not in INLINE), "")
+                blocks.append((stack[-1][1], text, 2 * linked < len(text) and (holder in PROSE or text[-1] in ".!?…。"), stack[-1][3]))
             parts.clear()
             linked = 0
 
@@ -86,7 +118,7 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         tag = MARKUP.search(page, at)
         if not stack[-1][2]:
             parts.append(page[at:tag.start() if tag else len(page)])
-            if any(e == "a" for e, _, _ in stack[-2:]):
+            if any(e == "a" for e, *_ in stack[-2:]):
                 linked += len(parts[-1])
         if not tag:
             break
@@ -96,10 +128,12 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         if tag[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth and name in INLINE:
-                if not any(e not in INLINE for e, _, _ in stack[depth:]):
+                if not any(e not in INLINE for e, *_ in stack[depth:]):
                     del stack[depth:]
             elif depth:
                 close(depth)
+        elif name in ("svg", "math") and tag[3].endswith("/"):
+            continue
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -120,17 +154,22 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                     if stack[i][0] not in INLINE:
                         break
                 if name == "body":
-                    close(next((i for i, (e, _, _) in enumerate(stack) if e == "head"), len(stack)))
-            _, path, out = stack[-1]
-            words, ids = names_of(tag[3])
+                    close(next((i for i, (e, *_) in enumerate(stack) if e == "head"), len(stack)))
+            _, path, out, inside = stack[-1]
+            words, ids, other = names_of(tag[3])
             in_article = "/article" in path or "/main" in path
-            out = out or name in OTHER or name == "header" and not in_article or name not in ("html", "body", "article", "main") and any(
-                w in OTHER_NAMES for w in words + ids)
+            out = out or name in OTHER or name == "header" and not in_article
+            if name == "main" and not out:
+                for i in inside:
+                    doubted[i] = "main"
+            if name == "form" or other and name not in ("html", "body", "article", "main"):
+                inside = (*inside, len(doubted))
+                doubted.append("comments" if other & COMMENTS else "")
             if name not in INLINE and name not in TEXT:
                 path += "/" + ".".join([name, *words]) + "".join(f"#{w}" for w in ids)
-            stack.append((name, path, out))
+            stack.append((name, path, out, inside))
     end_block()
-    return blocks
+    return main_text(blocks, doubted) if doubted else [block[:3] for block in blocks]
 
 
 def own_vote(blocks: list[tuple[str, str, bool]]) -> str:
@@ -166,18 +205,16 @@ def containers(blocks: list[tuple[str, str, bool]]) -> list[str]:
     return sorted(found)
 
 
-def read_blocks(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, and every page's blocks, containers and vote."""
-    ship_package(pages.sparkSession)
-
-    @F.pandas_udf(BLOCKS)
+def read_votes(pages: DataFrame) -> DataFrame:
+    """page key, host, and every page's containers and vote."""
+    @F.pandas_udf(VOTES)
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_blocks(page or "") for page in batch]
-            yield pd.DataFrame({"blocks": [[{"path": p, "text": t} for p, t, _ in b] for b in found], "paths": list(map(containers, found)), "own": list(map(own_vote, found))})
+            yield pd.DataFrame({"paths": list(map(containers, found)), "own": list(map(own_vote, found))})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
-    return pages.select("page_id", "url", host.alias("host"), read("html").alias("read")).select("page_id", "url", "host", "read.*")
+    return pages.select("row", host.alias("host"), read("html").alias("read")).select("row", "host", "read.*")
 
 
 def general_paths(path: Column) -> Column:
@@ -191,7 +228,7 @@ def chosen_containers(pages: DataFrame) -> DataFrame:
     votes = pages.where("own != ''").select("host", F.explode(general_paths(F.col("own"))).alias("general")).groupBy("host", "general").agg(
         F.count("*").alias("n"))
     copies = F.when(hot, F.sequence(F.lit(0), F.lit(COPIES - 1))).otherwise(F.array(F.lit(0)))
-    own = pages.select("row", "host", "own", F.when(hot, F.pmod(F.xxhash64("row"), F.lit(COPIES)).cast("int")).otherwise(0).alias("copy"),
+    own = pages.dropDuplicates(["row"]).select("row", "host", "own", F.when(hot, F.pmod(F.xxhash64("row"), F.lit(COPIES)).cast("int")).otherwise(0).alias("copy"),
                        F.explode("paths").alias("path"))
     own = own.select("row", "host", "copy", "path", (F.col("path") == F.col("own")).alias("is_own"), F.explode(general_paths(F.col("path"))).alias("general"))
     counted = own.join(votes.withColumn("copy", F.explode(copies)), ["host", "general", "copy"]).groupBy("row", "path", "is_own").agg(F.sum("n").alias("n"))
@@ -203,9 +240,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A page without any of its host's voted paths keeps all text that isn't known to be something
     else. Null or empty pages, and pages without text, get an empty text. Pages without a host vote
-    together. Repeated rows stay; ties go to the page's own vote, then to the longer path.
+    together. Repeated rows stay, and each has its vote; ties go to the page's own vote, then to the longer path.
+    Other columns are not read.
     """
-    blocks = written(read_blocks(pages).withColumn("row", F.monotonically_increasing_id()), "page-blocks")
-    under = F.expr("filter(blocks, b -> path is null or b.path = path or startswith(b.path, concat(path, '/')))")
-    return (blocks.select("row", "page_id", "url", "blocks").join(chosen_containers(blocks), "row", "left")
-            .select("page_id", "url", F.array_join(F.transform(under, lambda b: b["text"]), "\n").alias("text")))
+    ship_package(pages.sparkSession)
+    # Equal pages share a key, which is the same whenever and wherever the table is read.
+    key = F.struct(F.xxhash64("page_id", "url", "html").alias("a"), F.xxhash64("html", F.lit("key"), "url", "page_id").alias("b"))
+    pages = pages.select("page_id", "url", "html", key.alias("row"))
+    chosen = chosen_containers(written(read_votes(pages), "page-votes"))
+
+    @F.pandas_udf("string")
+    def under(pages: pd.Series, paths: pd.Series) -> pd.Series:
+        def read(page: str | None, path: str | None) -> str:
+            return "\n".join(text for own, text, _ in text_blocks(page or "") if not path or own == path or own.startswith(f"{path}/"))
+
+        return pd.Series([read(page, path) for page, path in zip(pages, paths)], dtype=object)
+
+    return pages.join(chosen, "row", "left").select("page_id", "url", under("html", "path").alias("text"))
