@@ -4,16 +4,19 @@ An item occurs in a document when some passage of it lies within an edit distanc
 fifth of the item's words. To find candidates without comparing everything, a random walk (the CGK
 embedding) reads on from every word: at each step it notes the word under it, and the word and the
 step decide whether it moves on. Passages a few edits apart soon walk in step again, so their notes
-differ in few places, and a key of some sampled notes is often the same. Several walks and samples
-reach the wanted recall; the items' own keys start at each of their words, so any stretch of an item
-can give it away. Every candidate is then verified by the exact edit distance.
+differ in few places, and a key of some sampled notes is often the same. The items' own keys start at each of
+their words, so any stretch of an item can give it away. Walks are added until copies of the items with
+as many edits as are allowed are found as often as wanted. Items too short for a walk are looked up by
+more separate stretches than they may have edits, of which one must be left as it was. Every candidate
+is then verified by the exact edit distance.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,15 +27,19 @@ from offerflow.session import ship_package
 
 #: Words are runs of letters and digits; case and punctuation do not count.
 WORD = re.compile(r"[^\W_]+")
-#: Random walks, samples of each, steps of a walk, and notes in a sample.
-WALKS, SAMPLES, STEPS, NOTES = 2, 2, 12, 6
+#: Samples of each random walk, steps of a walk, and notes in a sample.
+SAMPLES, STEPS, NOTES = 2, 12, 6
+#: Share of passages with all edits allowed that the walks should find, and how many walks and tried copies there are at most.
+RECALL, MOST_WALKS, TRIED = 0.95, 8, 500
+#: Words in the stretches by which short items are looked up, at most.
+STRETCH = 3
 SEED = 20240301
 #: Items searched for in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
 #: Document words read at a time.
 GROUP_WORDS = 200_000
-#: Candidates checked at a time.
-CHECKED = 20_000
+#: Candidates looked up, and candidates checked, at a time.
+LOOKED_UP, CHECKED = 500_000, 20_000
 #: Bits of the tables that tell which keys are known at all, and which words an item has.
 FILTER_BITS = 22
 
@@ -48,29 +55,80 @@ class ItemIndex:
         self.items = [(item, np.array([self.codes[w] for w in own])) for (item, _), own in zip(items, words)]
         self.sizes = np.array([len(own) for own in words], dtype=np.int64)
         self.slacks = np.floor(self.sizes * (1 - similarity) + 1e-9).astype(np.int64)
-        rng = np.random.default_rng(SEED)
-        self.moves = rng.integers(0, 1 << STEPS, (WALKS, len(self.codes) + 1), dtype=np.int32)
-        self.samples = [[np.sort(rng.choice(STEPS, NOTES, replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
-        self.factors = rng.integers(1 << 20, 1 << 62, len(self.codes) + 1, dtype=np.int64) | 1
+        self.rng = np.random.default_rng(SEED)
+        self.factors = self.rng.integers(1 << 20, 1 << 62, len(self.codes) + 1, dtype=np.int64) | 1
         lengths = self.sizes.tolist()
         flat = np.concatenate([*(np.append(own, np.zeros(STEPS, int)) for _, own in self.items), np.zeros(0, int)]).astype(np.int32)
         item = np.repeat(np.arange(len(items)), [n + STEPS for n in lengths])
         offset = np.concatenate([*(np.arange(n + STEPS) for n in lengths), np.zeros(0, int)])
-        inside = list(self.keys(flat))
-        self.factors[0] += 2  # keys that change with this took notes beyond their item
-        self.tables = []
-        for keys, same in zip(self.keys(flat), inside):
-            at = np.flatnonzero(keys == same)
-            at = at[np.argsort(keys[at], kind="stable")]
-            known = np.zeros(1 << FILTER_BITS, dtype=bool)
-            known[keys[at] >> (63 - FILTER_BITS)] = True
-            self.tables.append((known, keys[at], item[at], offset[at]))
-        # An item too short for a walk is looked up by each of its words.
-        at = np.flatnonzero((np.repeat(lengths, [n + STEPS for n in lengths]) < STEPS) & (flat > 0))
-        at = at[np.argsort(flat[at], kind="stable")]
-        self.short = flat[at], item[at], offset[at]
         self.held = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.held[self.slot(item[flat > 0], flat[flat > 0])] = True
+        self.stretches = self.short_tables()
+        self.walks: list[tuple[np.ndarray, list[np.ndarray]]] = []
+        self.tables: list[tuple[np.ndarray, ...]] = []
+        copies, numbers = self.edited_copies()
+        missed = np.ones(len(numbers), dtype=bool)
+        while len(self.walks) < MOST_WALKS and missed.sum() > (1 - RECALL) * len(missed):
+            self.add_walk(flat, item, offset)
+            missed[[k for k in np.flatnonzero(missed) if any((found[:, 0] == numbers[k]).any() for found in self.candidates(copies[k]))]] = False
+
+    def add_walk(self, flat: np.ndarray, item: np.ndarray, offset: np.ndarray) -> None:
+        walk = (self.rng.integers(0, 1 << STEPS, len(self.codes) + 1, dtype=np.int32),
+                [np.sort(self.rng.choice(STEPS, NOTES, replace=False)) for _ in range(SAMPLES)])
+        inside = list(self.keys(flat, walk))
+        self.factors[0] += 2  # keys that change with this took notes beyond their item
+        beyond = list(self.keys(flat, walk))
+        self.factors[0] -= 2
+        for keys, same in zip(inside, beyond):
+            at = np.flatnonzero(keys == same)
+            self.tables.append(self.table(keys[at], item[at], offset[at]))
+        self.walks.append(walk)
+
+    @staticmethod
+    def table(keys: np.ndarray, item: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which keys may be known, and the known keys in order with their item and place."""
+        order = np.argsort(keys, kind="stable")
+        known = np.zeros(1 << FILTER_BITS, dtype=bool)
+        known[keys >> (63 - FILTER_BITS)] = True
+        return known, keys[order], item[order], offset[order]
+
+    def edited_copies(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """Copies of the shortest items that a walk fits, which are the hardest to find, with all edits that are allowed."""
+        numbers = self.rng.permutation(np.flatnonzero((self.sizes >= STEPS) & (self.slacks > 0)))
+        numbers, copies = numbers[np.argsort(self.sizes[numbers], kind="stable")][:TRIED], []
+        for k in numbers:
+            own = self.items[k][1].tolist()
+            for _ in range(self.slacks[k]):
+                at = int(self.rng.integers(len(own)))
+                own[at:at + 1] = [[0], [], [own[at], 0]][self.rng.integers(3)]
+            copies.append(np.array([0] * STEPS + own + [0] * 2 * STEPS, dtype=np.int32))
+        return copies, numbers
+
+    def short_tables(self) -> dict[int, tuple[np.ndarray, ...]]:
+        """For each length of stretches, the short items by their rarest ones, one more than they may have edits."""
+        short = [(k, own.tolist()) for k, (_, own) in enumerate(self.items) if len(own) < STEPS]
+        used = Counter(g for _, own in short for g in {tuple(own[i:i + n]) for n in range(1, STRETCH + 1) for i in range(len(own) - n + 1)})
+        rows: dict[int, list[tuple[int, int, int]]] = {}
+        for k, own in short:
+            places = [(i, n) for n in range(1, STRETCH + 1) for i in range(len(own) - n + 1)]
+            free, left = np.ones(len(own), dtype=bool), int(self.slacks[k]) + 1
+            for i, n in sorted(places, key=lambda p: (used[tuple(own[p[0]:sum(p)])], -p[1])):
+                if left and free[i:i + n].all():
+                    free[i:i + n] = False
+                    left -= 1
+                    rows.setdefault(n, []).append((int(self.stretch_keys(np.array(own[i:i + n]), n)[0]), k, i))
+        return {n: self.table(*np.array(own, dtype=np.int64).T) for n, own in rows.items()}
+
+    def stretch_keys(self, codes: np.ndarray, n: int) -> np.ndarray:
+        """The key of the ``n`` words that begin at each word."""
+        keys = np.zeros(max(0, len(codes) - n + 1), dtype=np.int64)
+        for i in range(n):
+            keys = keys * 0x2545F4914F6CDD1D + self.factors[codes[i:i + len(keys)]]
+        return self.mixed(keys)
+
+    @staticmethod
+    def mixed(keys: np.ndarray) -> np.ndarray:
+        return ((keys ^ (keys >> 29)) * 0x1B873593CC9E2D51) & ((1 << 63) - 1)
 
     @staticmethod
     def slot(item: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -80,35 +138,40 @@ class ItemIndex:
         """Whether an item has a word; rarely also true where it doesn't."""
         return self.held[self.slot(item, code)] & (code > 0)
 
-    def keys(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each sample, the key of the walk that starts at each word."""
+    def keys(self, codes: np.ndarray, walk: tuple[np.ndarray, list[np.ndarray]]) -> Iterator[np.ndarray]:
+        """For each sample of a walk, the key of the walk that starts at each word."""
+        moves, samples = walk
         factors = self.factors[codes]
         n = max(0, len(codes) - STEPS)
-        for moves, samples in zip(self.moves, self.samples):
-            bits, at = moves[codes], np.arange(n, dtype=np.int32)
-            keys = [np.zeros(n, dtype=np.int64) for _ in samples]
-            for step in range(STEPS):
-                for key, sample in zip(keys, samples):
-                    if step in sample:
-                        key *= 0x2545F4914F6CDD1D
-                        key += factors[at]
-                if step < STEPS - 1:
-                    at += (bits[at] >> step) & 1
-            for key in keys:
-                key ^= key >> 29
-                key *= 0x1B873593CC9E2D51
-                yield key & ((1 << 63) - 1)
-
-    def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """Distinct (item, word of the text where the item would begin), from equal keys."""
-        found = []
-        for keys, known, own, item, offset in [*((k, *t) for k, t in zip(self.keys(codes), self.tables)), (codes, None, *self.short)]:
-            at = np.arange(len(keys) if len(own) else 0) if known is None else np.flatnonzero(known[keys >> (63 - FILTER_BITS)])
+        bits, at = moves[codes], np.arange(n, dtype=np.int32)
+        keys = [np.zeros(n, dtype=np.int64) for _ in samples]
+        for step in range(STEPS):
+            for key, sample in zip(keys, samples):
+                if step in sample:
+                    key *= 0x2545F4914F6CDD1D
+                    key += factors[at]
+            if step < STEPS - 1:
+                at += (bits[at] >> step) & 1
+        yield from map(self.mixed, keys)
+
+    def candidates(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """(item, word of the text where the item would begin), from equal keys, a bounded number at a time."""
+        walked = (keys for walk in self.walks for keys in self.keys(codes, walk))
+        held = zip((self.stretch_keys(codes, n) for n in self.stretches), self.stretches.values())
+        found, size = [], 0
+        for keys, (known, own, item, offset) in chain(zip(walked, self.tables), held):
+            at = np.flatnonzero(known[keys >> (63 - FILTER_BITS)])
             low, high = np.searchsorted(own, keys[at]), np.searchsorted(own, keys[at], side="right")
             n = high - low
-            place = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append(np.column_stack((item[place], np.repeat(at, n) - offset[place])))
-        return np.unique(np.concatenate(found), axis=0)
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(n) // LOOKED_UP)) + 1):
+                n_, low_ = n[part], low[part]
+                place = np.repeat(low_ - np.cumsum(n_) + n_, n_) + np.arange(n_.sum())
+                found.append(np.column_stack((item[place], np.repeat(at[part], n_) - offset[place])))
+                size += len(place)
+                if size >= LOOKED_UP:
+                    yield np.unique(np.concatenate(found), axis=0)
+                    found, size = [], 0
+        yield np.unique(np.concatenate([*found, np.empty((0, 2), np.int64)]), axis=0)
 
 
 def best_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -123,7 +186,13 @@ def best_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 def verified(index: ItemIndex, codes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, word, distance, words) of items within their distance; texts begin at ``begins``."""
-    item, start = index.candidates(codes).T
+    done: set[tuple[int, int]] = set()
+    for found in index.candidates(codes):
+        yield from verified_part(index, codes, begins, *found.T, done)
+
+
+def verified_part(index: ItemIndex, codes: np.ndarray, begins: np.ndarray, item: np.ndarray, start: np.ndarray,
+                  done: set[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
     n, most = index.sizes[item], index.slacks[item]
     text = np.searchsorted(begins, np.clip(start + n // 2, 0, len(codes) - 1), side="right") - 1
     low = np.maximum(start - most, begins[text])
@@ -136,7 +205,6 @@ def verified(index: ItemIndex, codes: np.ndarray, begins: np.ndarray) -> Iterato
         place = np.repeat(low[k:k + CHECKED] - ends + sizes, sizes) + np.arange(sizes.sum())
         shared = np.concatenate(([0], np.cumsum(index.holds(np.repeat(item[k:k + CHECKED], sizes), codes[place]))))
         enough[k:k + CHECKED] = shared[ends] - shared[ends - sizes] >= (n - most)[k:k + CHECKED]
-    done = set()
     for k in np.flatnonzero(enough):
         if (pair := (int(text[k]), int(item[k]))) not in done:
             item_id, own = index.items[pair[1]]
