@@ -23,26 +23,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest doc_id; those without an id all stay."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    """Of near-duplicate documents, keep the one with the smallest doc_id (none counts as the largest).
+
+    Ids may be missing or repeated: a document is told apart by its id and text together.
+    """
+    last = F.lit((1 << 63) - 1)
+    keyed = docs.withColumn("_key", F.struct(F.coalesce("doc_id", last).alias("id"), F.xxhash64("text").alias("text")))
+    first = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(first.distinct(), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaks = written(find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold an item of the benchmark, also those without an id or with a repeated one."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = find_items(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = written(found.select(F.col("doc_id").alias("_key")).distinct(), "leaks")
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark; the documents stay, with their new length."""
+    """Replace secrets by a mark; the documents stay, with their new length. A null text stays null."""
     done = redact(find_secrets(docs)).drop("secrets")
     return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into sequences of at most 2048 tokens; ``ids`` are their pieces' tokens."""
+    """Tokenize what is left and pack it into sequences of at most 2048 tokens; ``ids`` are their pieces' tokens.
+
+    Null and empty texts count as empty documents.
+    """
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
