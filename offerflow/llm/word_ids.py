@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from offerflow.llm.token_counts import byte_symbols
 
 #: Words that a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 64
 #: Texts are split into words in groups of about this many characters, which bounds memory.
