@@ -217,8 +217,10 @@ def parameter_sweep(joined: DataFrame, offers: list[Offer], models, stats_table:
     """UCB over c and LinUCB over alpha, with state from the whole labelled log."""
     cf = stats_table.select("offer_id", "n", F.col("successes").alias("_s"))
     lin = linear_model_table.select("offer_id", "theta", "width")
-    state = cf.join(lin, "offer_id")
-    fixed_model = {0: _matrices(state.collect(), offers)}
+    found = cf.join(lin, "offer_id")
+    rows = found.collect()  # one row per catalog offer, fitted once
+    state = joined.sparkSession.createDataFrame(rows, found.schema)
+    fixed_model = {0: _matrices(rows, offers)}
     wide = state_wide(state.drop("theta", "width"), offers, key=None).collect()[0].asDict()
     grid = [("ucb", c) for c in UCB_GRID] + [("linucb", a) for a in LINUCB_GRID]
     # The state is one value set per catalog offer: inline it as literals.

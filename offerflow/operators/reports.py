@@ -34,14 +34,9 @@ def funnel_report(labelled: DataFrame, offers: list[Offer]) -> DataFrame:
                      F.when(is_all, F.col("delay_mean")).alias("delay_mean"),
                      F.when(is_all, F.col("delay_median")).alias("delay_median"),
                      F.when(is_all, F.col("delay_max")).cast("int").alias("delay_max"))
-    spark = labelled.sparkSession
-    catalog = spark.createDataFrame([("offer", o.offer_id) for o in offers], "level string, key string")
-    missing = catalog.join(agg.filter(F.col("level") == "offer").select("level", "key"), ["level", "key"], "left_anti")
-    filler = missing.select("level", "key", F.lit(0).cast("long").alias("exposures"),
-                            *[F.lit(None).cast("double").alias(c) for c in
-                              ["click_rate", "conversion_rate", "mean_eligible", "delay_mean", "delay_median"]],
-                            F.lit(None).cast("int").alias("delay_max"))
-    return agg.unionByName(filler)
+    # Every catalog offer joins the aggregate once, so that those never shown appear with nothing.
+    catalog = labelled.sparkSession.createDataFrame([("offer", o.offer_id) for o in offers], "level string, key string")
+    return agg.join(catalog, ["level", "key"], "full").withColumn("exposures", F.coalesce("exposures", F.lit(0).cast("long")))
 
 
 def segment_offer_rates(labelled: DataFrame, offers: list[Offer]) -> DataFrame:
