@@ -18,7 +18,7 @@ from offerflow.operators import profiling as prof_ops
 from offerflow.operators import reports as rep_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import retrieval as retr_ops
-from offerflow.operators import catalog, evaluation, features, ingest, neural, policies, retraining, sampling
+from offerflow.operators import catalog, evaluation, experiments, features, ingest, neural, nowcast, policies, retraining, sampling, summaries
 from offerflow.plans.pipeline import Pipeline
 from offerflow.session import lasting_dir
 from offerflow.sources import cases as case_io
@@ -314,6 +314,26 @@ def doubly_robust_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.doubly_robust_value(scored, "ctx_segment", policies.linear_scores(model, policies.model_inputs()))
 
 
+def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether one logging policy earned more clicks or conversions than another, with an error margin over prospects."""
+    return experiments.experiment_readout(Pipeline(spark, base_dir, "experiment_readout").labelled)
+
+
+def check_propensities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the logged propensities are right, per logging policy and offer: coverage is then 1 apart from chance."""
+    p = Pipeline(spark, base_dir, "check_propensities")
+    log = p.join_contexts(p.saved_impressions.select("prospect_id", "policy_version", "offer_id", "propensity"))
+    return experiments.check_propensities(log, p.offers)
+
+
+def conversion_nowcast(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Conversions that each offer and day will end up with, estimated on day ``as_of`` (default: the log's last day)."""
+    p = Pipeline(spark, base_dir, "conversion_nowcast")
+    if as_of is None:
+        as_of = p.saved_impressions.agg(F.max("day")).first()[0] or 0
+    return nowcast.conversion_nowcast(p.labelled, as_of)
+
+
 def weekly_retraining(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retrain every week on outcomes known by then, test on the week's traffic, and report drift.
 
@@ -666,6 +686,39 @@ def drift_monitoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift_ops.drift_monitoring(_windowed(Pipeline(spark, base_dir), True))
 
 
+def add_daily_summaries(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Summarise the features of the days that have no summary yet; all stored summaries, one row per day and feature.
+
+    They lie below ``location``, or else where the last run over ``base_dir`` left them. A day whose number of clean
+    impressions has changed since, by late arrivals, is summarised again, and its newest summary counts. Features are
+    standardised on the prospect base: start a new location when that changes.
+    """
+    p = Pipeline(spark, base_dir, "add_daily_summaries")
+    path = f"{location or lasting_dir(spark, base_dir, 'feature_summaries')}/days"
+    schema = "day int, feature string, n bigint, cells array<struct<lo:double,hi:double,n:bigint>>, logged bigint, version int"
+    stored = store.read_if_exists(spark, path)
+    logged = {r.day: r.n for r in p.saved_impressions.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    done = {} if stored is None else {r.day: r for r in stored.groupBy("day").agg(
+        F.max_by("logged", "version").alias("logged"), F.max("version").alias("version")).collect()}
+    new = [(d, n, done[d].version + 1 if d in done else 0) for d, n in logged.items() if d not in done or done[d].logged != n]
+    if new:
+        log = p.join_contexts(p.saved_impressions.where(F.col("day").isin([d for d, _, _ in new])).select("day", "prospect_id"))
+        made = summaries.summarise_days(p.stage("daily_values", summaries.daily_values(log)))
+        days = spark.createDataFrame(new, "day int, logged bigint, version int")
+        # Days without a known prospect have no summary, only a row that says so.
+        days.join(made, "day", "left").select("day", "feature", "n", "cells", "logged", "version").write.mode("append").parquet(path)
+    if not new and stored is None:
+        return spark.createDataFrame([], schema).drop("logged", "version")
+    rows = spark.read.schema(schema).parquet(path).where("feature is not null")
+    newest = rows.groupBy("day", "feature").agg(F.max_by(F.struct("n", "cells"), "version").alias("s"))
+    return newest.select("day", "feature", "s.n", "s.cells")
+
+
+def drift_between_weeks(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """PSI of each feature between any two weeks of the log, from stored daily summaries alone."""
+    return summaries.compare_weeks(add_daily_summaries(spark, base_dir, location))
+
+
 # ============================================================== retrieval
 
 def tfidf_index(spark: SparkSession, base_dir: str, stop_words: list[str] | None = None) -> DataFrame:

@@ -761,6 +761,54 @@ FROM ucb u JOIN elig e ON e.prospect_id = u.prospect_id AND list_contains(e.elig
 GROUP BY u.prospect_id"""
 
 
+EXPERIMENT_READOUT_SQL = _with(_CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED) + """,
+r AS (
+  SELECT policy_version AS v, prospect_id AS p, 'click' AS metric, click AS r FROM labelled
+  UNION ALL SELECT policy_version, prospect_id, 'conversion', conversion FROM labelled
+),
+rate AS (SELECT v, metric, count(*) AS n, avg(r) AS rate, count(DISTINCT p) AS prospects FROM r GROUP BY v, metric),
+pair AS (
+  SELECT a.metric, a.v AS a, b.v AS b, a.n AS n_a, b.n AS n_b, a.rate AS rate_a, b.rate AS rate_b,
+         least(a.prospects, b.prospects) AS prospects
+  FROM rate a JOIN rate b ON a.metric = b.metric AND a.v < b.v
+),
+e AS (
+  SELECT pair.metric, a, b, p, sum(CASE WHEN v = b THEN (r - rate_b) / n_b ELSE (rate_a - r) / n_a END) AS e
+  FROM pair JOIN r ON r.metric = pair.metric AND r.v IN (a, b) GROUP BY pair.metric, a, b, p
+),
+s AS (SELECT metric, a, b, sqrt(sum(e * e)) AS se FROM e GROUP BY metric, a, b)
+SELECT a AS policy_a, b AS policy_b, metric, n_a, n_b, rate_a, rate_b, rate_b - rate_a AS diff,
+       CASE WHEN prospects > 1 THEN se END AS se, prospects > 1 AND abs(rate_b - rate_a) > 1.96 * se AS significant
+FROM pair JOIN s USING (metric, a, b)"""
+
+CHECK_PROPENSITIES_SQL = ELIGIBLE_OFFERS_SQL.replace("SELECT prospect_id, eligible, CAST(len(eligible) AS INTEGER) AS n_eligible FROM flags", "").rstrip() + "," + _CLEAN_IMPRESSIONS + """,
+cell AS (
+  SELECT c.policy_version, o.offer_id, list_contains(f.eligible, o.offer_id) AS allowed, c.offer_id = o.offer_id AS shown,
+         CASE WHEN c.offer_id = o.offer_id THEN 1 / c.propensity ELSE 0 END AS t
+  FROM clean c JOIN flags f USING (prospect_id) CROSS JOIN offers o
+)
+SELECT policy_version, offer_id, count(*) FILTER (allowed) AS eligible, count(*) FILTER (allowed AND shown) AS shown,
+       count(*) FILTER (shown AND NOT allowed) AS ineligible, avg(t) FILTER (allowed) AS coverage,
+       stddev_samp(t) FILTER (allowed) / sqrt(count(*) FILTER (allowed)) AS se
+FROM cell GROUP BY policy_version, offer_id"""
+
+CONVERSION_NOWCAST_SQL = _with(_CLEAN_IMPRESSIONS, _FIRST_CONVERSIONS, _LABELLED) + """,
+t AS (SELECT max(day) AS t FROM clean),
+known AS (SELECT offer_id, day, reward_delay_days AS delay FROM labelled, t WHERE conversion = 1 AND day + reward_delay_days <= t),
+h AS (
+  SELECT offer_id, k, count(*) FILTER (delay = k) / count(*) AS h
+  FROM known, t, (SELECT DISTINCT delay AS k FROM known) WHERE delay <= k AND day <= t - k GROUP BY offer_id, k
+),
+days AS (SELECT offer_id, day, count(*) AS n FROM labelled GROUP BY offer_id, day),
+aged AS (
+  SELECT offer_id, day, n, (SELECT count(*) FROM known w WHERE w.offer_id = d.offer_id AND w.day = d.day) AS known,
+         coalesce((SELECT product(1 - h) FROM h, t WHERE h.offer_id = d.offer_id AND k > t - d.day), 1) AS complete
+  FROM days d
+)
+SELECT offer_id, day, n, known, complete,
+       known + n * (1 - complete) * sum(known) OVER o / sum(n * complete) OVER o AS expected
+FROM aged WINDOW o AS (PARTITION BY offer_id)"""
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,
@@ -815,4 +863,7 @@ QUERIES = {
     "data_quality_report": DATA_QUALITY_REPORT_SQL,
     "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
     "conversion_delay_profile": CONVERSION_DELAY_PROFILE_SQL,
+    "experiment_readout": EXPERIMENT_READOUT_SQL,
+    "check_propensities": CHECK_PROPENSITIES_SQL,
+    "conversion_nowcast": CONVERSION_NOWCAST_SQL,
 }
