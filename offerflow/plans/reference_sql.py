@@ -809,6 +809,19 @@ SELECT offer_id, day, n, known, complete,
        known + n * (1 - complete) * sum(known) OVER o / sum(n * complete) OVER o AS expected
 FROM aged WINDOW o AS (PARTITION BY offer_id)"""
 
+# The daily figures of the impression stream once every day has closed, two days after its end.
+STREAM_DAILY_CLOSE_SQL = _with(_CLEAN_IMPRESSIONS) + """,
+c AS (
+  SELECT CAST(datediff('day', DATE '2024-03-01', CAST(ts AS DATE)) AS INTEGER) AS day, offer_id, click,
+         received_at >= date_trunc('day', ts) + INTERVAL 3 DAY AS late
+  FROM clean
+),
+totals AS (SELECT day, count(*) FILTER (NOT late) AS total FROM c GROUP BY day)
+SELECT t.day, o.offer_id, count(*) FILTER (NOT late) AS exposures, count(*) FILTER (NOT late AND click = 1) AS clicks,
+       CASE WHEN total = 0 THEN 0.0 ELSE count(*) FILTER (NOT late) / total END AS share, count(*) FILTER (late) AS late
+FROM totals t CROSS JOIN offers o LEFT JOIN c ON c.day = t.day AND c.offer_id = o.offer_id
+GROUP BY t.day, o.offer_id, total"""
+
 QUERIES = {
     "ingest_prospects": INGEST_PROSPECTS_SQL,
     "segment_clients": SEGMENT_CLIENTS_SQL,

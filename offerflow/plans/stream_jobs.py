@@ -17,6 +17,7 @@ from offerflow.operators import drift as drift_ops
 from offerflow.operators import joins
 from offerflow.plans.pipeline import DEFAULT_POLICY_VERSION, Pipeline
 from offerflow.sources.tables import table_path
+from offerflow.streaming import daily as stream_daily_ops
 from offerflow.streaming import drift as stream_drift_ops
 from offerflow.streaming import ingest as stream_ingest_ops
 from offerflow.streaming import rewards as stream_reward_ops
@@ -131,6 +132,20 @@ def stream_drift(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFram
     return stream_stats_ops.latest_snapshot(spark, out).select("day", "feature", "n", "psi", "alert")
 
 
+def stream_daily_close(spark: SparkSession, base_dir: str, grace_days: int = stream_daily_ops.GRACE_DAYS) -> DataFrame:
+    """Exposure and clicks per day and offer, each day published once when it closes, with the impressions that came too late."""
+    run = StreamRun(spark, base_dir, "stream_daily_close")
+    out, heartbeats = run.path("daily"), run.path("heartbeats")
+
+    def close() -> None:
+        stream_daily_ops.start_daily_close(spark, run.ingested, heartbeats, run.p.offers, out, run.checkpoint("daily"), grace_days)
+
+    close()
+    last = run._last_event_time(run.ingested) + dt.timedelta(days=grace_days + 2)
+    stream_reward_ops.drain(spark, heartbeats, last, close)
+    return stream_daily_ops.daily_report(spark, out, run.p.offers)
+
+
 def stream_decisions(spark: SparkSession, base_dir: str,
                      policy_version: str = DEFAULT_POLICY_VERSION) -> DataFrame:
     """Decisions served over the request stream with the frozen linear model."""
