@@ -18,7 +18,7 @@ from offerflow.operators import profiling as prof_ops
 from offerflow.operators import reports as rep_ops
 from offerflow.operators import requests as req_ops
 from offerflow.operators import retrieval as retr_ops
-from offerflow.operators import catalog, evaluation, experiments, features, ingest, neural, nowcast, policies, retraining, sampling, summaries
+from offerflow.operators import campaign, catalog, evaluation, experiments, features, ingest, neural, nowcast, policies, retraining, sampling, summaries
 from offerflow.plans.pipeline import Pipeline
 from offerflow.session import lasting_dir
 from offerflow.sources import cases as case_io
@@ -160,6 +160,21 @@ def offer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
         "prospect_id", "offer_id", "arm_index", "product", "channel")
 
 
+def plan_campaign(spark: SparkSession, base_dir: str, budget: float = 0.2) -> DataFrame:
+    """Who gets which offer in a campaign that shows each offer to at most a share ``budget`` of the valid prospects.
+
+    One row per valid prospect: an offer it is eligible for and its modelled value, or NULL for none.
+    """
+    p = Pipeline(spark, base_dir, "plan_campaign")
+    # The rules are read off the base columns, before the value columns join them.
+    flagged = p.valid_prospects.select("*", *[f.alias(f"_e{o.arm_index}") for o, f in zip(p.offers, catalog.eligibility_flags(p.offers))])
+    rows, xs = features.with_features(flagged, p.standardizer)
+    rows, values = features.with_offer_values(rows, xs, F.col("subscribed"), p.response_models, p.offers)
+    allowed = [F.when(F.col(f"_e{o.arm_index}"), values[o.offer_id]).otherwise(F.lit(float("-inf"))) for o in p.offers]
+    return campaign.plan_campaign(rows.select("prospect_id", F.array(*allowed).alias("values")),
+                                  catalog.offer_ids(p.offers), budget, p.stage)
+
+
 def sample_clients(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
     """Seeded draw with replacement of n valid prospects (n defaults to the base size)."""
     p = Pipeline(spark, base_dir)
