@@ -1,7 +1,8 @@
 """TF-IDF retrieval of policy documents: postings, top-k cosine search and grounded briefs.
 
-The index is a postings table (doc_id, term, weight). Queries are de-duplicated first and
-joined to the postings on term; the postings side is broadcast only below a checked size.
+The index is a postings table (doc_id, term, weight). A search scores the heaviest documents of each query
+term first. The k-th best of these scores tells which other documents can still reach the top: those found by
+common words alone mostly cannot, and are never paired with the query.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.ml.feature import StopWordsRemover
 from offerflow.functions.text import tokens
 from offerflow.operators import joins
 
-BROADCAST_POSTINGS_MAX = 2_000_000
+#: Allowance for sums of the same weights in another order.
+ROUNDING = 1e-9
 
 
 def default_stop_words() -> list[str]:
@@ -56,24 +58,53 @@ def tfidf_index(docs: DataFrame, stop_words: list[str] | None = None) -> tuple[D
     return postings, idf
 
 
+def _scores(pairs: DataFrame, weighted: DataFrame, postings: DataFrame) -> DataFrame:
+    """Cosine score of given (query_id, doc_id) pairs."""
+    shared = pairs.join(weighted, "query_id").join(postings, ["doc_id", "term"])
+    return shared.groupBy("query_id", "doc_id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
+
+
+def hopeful_pairs(weighted: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """(query_id, doc_id) of all documents that may be among the k best of a query (query_id, term, qw).
+
+    A query's terms are put in order of the most that each can add to a score. What a document can reach is then bounded
+    by its weight for the last term it shares and what the terms before that one can add: at most the sum of their largest
+    contributions, and, as documents have length 1, at most the length of that part of the query times what the last
+    weight leaves of the document's. Only documents whose bound reaches the k-th best score found among the heaviest
+    documents of each term are paired.
+    """
+    heaviest = Window.partitionBy("term").orderBy(F.desc("weight"), "doc_id")
+    first = postings.withColumn("_n", F.row_number().over(heaviest)).where(F.col("_n") <= k).groupBy("term").agg(
+        F.max("weight").alias("_most"), F.collect_list("doc_id").alias("_docs"))
+    terms = weighted.join(first, "term")
+    tried = _scores(terms.select("query_id", F.explode("_docs").alias("doc_id")).distinct(), weighted, postings)
+    reached = tried.groupBy("query_id").agg(
+        F.coalesce(F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1), F.lit(0.0)).alias("_goal"))
+    adds = F.col("qw") * F.col("_most")
+    before = Window.partitionBy("query_id").orderBy(adds, "term").rowsBetween(Window.unboundedPreceding, -1)
+    needed = terms.select("*", F.coalesce(F.sum(adds).over(before), F.lit(0.0)).alias("_sum"),
+                          F.sqrt(F.coalesce(F.sum(F.col("qw") * F.col("qw")).over(before), F.lit(0.0))).alias("_length")) \
+        .drop("_docs").join(reached, "query_id").withColumn("_goal", F.col("_goal") - F.lit(ROUNDING))
+    left = F.sqrt(F.greatest(1 - F.col("weight") * F.col("weight"), F.lit(0.0)))
+    return needed.where(adds + F.least("_sum", "_length") >= F.col("_goal")).join(postings, "term") \
+        .where(F.col("qw") * F.col("weight") + F.least(F.col("_sum"), F.col("_length") * left) >= F.col("_goal")) \
+        .select("query_id", "doc_id").distinct()
+
+
 def retrieve_top_k(queries: DataFrame, postings: DataFrame, idf: DataFrame, k: int = 3,
                    stop_words: list[str] | None = None) -> DataFrame:
     """Top-k documents by cosine score per query (query_id, text); only scores > 0.
 
     Ties go to the smaller doc_id; scores are compared at 12 decimals so that exact copies
-    of a document tie despite summation order.
+    of a document tie despite summation order. ``postings`` and ``idf`` are read several times: pass stored tables.
     """
     if not 1 <= k <= 6:
         raise ValueError("k must be between 1 and 6")
     stop = default_stop_words() if stop_words is None else list(stop_words)
     counts = term_counts(queries, "query_id", F.col("text"), stop)
-    q = counts.join(F.broadcast(idf) if idf.count() <= BROADCAST_POSTINGS_MAX else idf, "term") \
-        .withColumn("w", F.col("tf") * F.col("idf"))
-    qw = _l2(q).select(F.col("id").alias("query_id"), "term", F.col("weight").alias("qw"))
-    n_post = postings.count()
-    post = F.broadcast(postings) if n_post <= BROADCAST_POSTINGS_MAX else postings
-    scores = qw.join(post, "term").groupBy("query_id", "doc_id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
-    scores = scores.filter(F.col("score") > 0)
+    weighted = _l2(counts.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))) \
+        .select(F.col("id").alias("query_id"), "term", F.col("weight").alias("qw")).where("qw > 0")
+    scores = _scores(hopeful_pairs(weighted, postings, k), weighted, postings)
     w = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), F.col("doc_id").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")

@@ -742,20 +742,24 @@ def tfidf_index(spark: SparkSession, base_dir: str, stop_words: list[str] | None
     return postings
 
 
+def _saved_index(p: Pipeline, stop_words: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    postings, idf = retr_ops.tfidf_index(p.tables.policy_docs, stop_words)
+    return p.stage("postings", postings), p.stage("idf", idf)
+
+
 def retrieve_top_k(spark: SparkSession, base_dir: str, k: int = 3,
                    stop_words: list[str] | None = None) -> DataFrame:
     """Top-k policy documents for each evaluation case's justification."""
-    p = Pipeline(spark, base_dir)
-    postings, idf = retr_ops.tfidf_index(p.tables.policy_docs, stop_words)
+    p = Pipeline(spark, base_dir, "retrieve_top_k")
     queries = p.tables.golden_cases.select(F.col("case_id").alias("query_id"), F.col("justification").alias("text"))
-    return retr_ops.retrieve_top_k(queries, postings, idf, k, stop_words)
+    return retr_ops.retrieve_top_k(queries, *_saved_index(p, stop_words), k, stop_words)
 
 
-def ground_decisions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+def ground_decisions(spark: SparkSession, base_dir: str, k: int = 3,
+                     stop_words: list[str] | None = None) -> DataFrame:
     """Three cited policy documents and a brief of decision facts for each audited decision."""
-    p = Pipeline(spark, base_dir)
-    postings, idf = retr_ops.tfidf_index(p.tables.policy_docs)
-    return retr_ops.ground_decisions(p.tables.decision_audit, postings, idf, k)
+    p = Pipeline(spark, base_dir, "ground_decisions")
+    return retr_ops.ground_decisions(p.tables.decision_audit, *_saved_index(p, stop_words), k, stop_words)
 
 
 # ============================================================== replay, sweep and funnel
