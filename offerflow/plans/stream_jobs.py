@@ -122,10 +122,10 @@ def stream_drift(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFram
     """PSI of each current-window day and feature against the frozen reference window."""
     run = StreamRun(spark, base_dir, "stream_drift")
     p = run.p
-    m = drift_ops.median_day(p.clean_impressions)
-    windowed = p.join_contexts(p.clean_impressions.select("event_id", "prospect_id", "day")) \
+    m = drift_ops.median_day(p.saved_impressions)
+    windowed = p.join_contexts(p.saved_impressions.select("event_id", "prospect_id", "day")) \
         .withColumn("window", drift_ops.window_column(m))
-    edges, ref_shares = stream_drift_ops.frozen_reference(windowed, bins)
+    edges, ref_shares = stream_drift_ops.frozen_reference(windowed, bins, p.stage)
     out = run.path("drift")
     stream_drift_ops.start_drift(spark, run.ingested, run.contexts, edges, ref_shares, m, out,
                                  run.checkpoint("drift"), bins, hot_prospects=run.hot_prospects)

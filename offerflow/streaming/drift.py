@@ -8,6 +8,8 @@ Each micro-batch turns the counts into a PSI per day and feature and publishes a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,15 @@ from offerflow.streaming.stats import _snapshot_path
 ALERT_AT = 0.25
 
 
-def frozen_reference(windowed: DataFrame, bins: int = 10) -> tuple[DataFrame, DataFrame]:
-    """(edges per feature, reference share per feature and bin) from a windowed batch log."""
-    counts = drift.feature_long(windowed)
+def frozen_reference(windowed: DataFrame, bins: int = 10,
+                     save: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> tuple[DataFrame, DataFrame]:
+    """(edges per feature, reference share per feature and bin) from a windowed batch log.
+
+    Both come from one count per feature and value; ``save`` may store it, so that the log is read once.
+    """
+    counts = save("reference_counts", drift.feature_long(windowed.filter(F.col("window") == "reference")))
     edges = drift.reference_edges(counts, bins)
-    shares = drift.bin_shares(counts.filter(F.col("window") == "reference"), edges, bins)
+    shares = drift.bin_shares(counts, edges, bins)
     return edges, shares.select("feature", "bin", F.col("share").alias("r"))
 
 
