@@ -43,6 +43,15 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: str | Non
     return touched
 
 
+def append_file(df: DataFrame, path: str) -> None:
+    """Append all rows of a small result as one file, so that a stopped run adds nothing.
+
+    The rows are still computed in many tasks and only then brought together: one task for everything would
+    hold the memory of every partition's aggregate at once.
+    """
+    df.repartition(1).write.mode("append").parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Write a table partitioned by ``partition_by``; rewrites only the partitions present."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
