@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_multiset
-from offerflow.operators import policies, sampling
+from offerflow.operators import features, policies, sampling
 from offerflow.plans import jobs
 from offerflow.plans.pipeline import Pipeline
 
@@ -146,3 +146,14 @@ def test_assign_uniform_shares_and_propensity(spark, sf001):
         p = 1.0 / len(g.eligible)
         sd = math.sqrt(g.total * p * (1 - p))
         assert abs(g["count"] - g.total * p) <= 5 * sd + 1e-9
+
+
+def test_sums_for_every_offer_are_computed_in_small_methods(pipe):
+    """One generated method for all offers is too large for the JVM to compile, so such projections stay out of generated stages."""
+    model = {o.offer_id: policies.LinearArm(1, (0.1,) * policies.DIM, ()) for o in pipe.offers}
+    xs = policies.model_inputs()[: features.N_FEATURES]
+    for df in (policies.decide_linear(pipe.joined_log, pipe.offers, model),
+               features.with_offer_values(pipe.joined_log, xs, F.col("subscribed"), pipe.response_models, pipe.offers)[0]):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        node, _ = max(plan.splitlines(), key=len).split("Project", 1)
+        assert "*" not in node, plan
