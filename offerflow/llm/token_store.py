@@ -52,7 +52,8 @@ def compress_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         common = np.bincount(symbols) >= FREQUENT
         maybe = common[symbols]
         at = np.flatnonzero(maybe[:-1] & maybe[1:])  # a frequent pair has two frequent symbols
-        pairs = (symbols[at].astype(np.int64) << 32) | symbols[at + 1]
+        lefts, rights = symbols[at], symbols[at + 1]
+        pairs = (lefts.astype(np.int64) << 32) | rights
         ordered = np.sort(pairs)
         ends = np.flatnonzero(np.concatenate((ordered[1:] != ordered[:-1], [True]))) if len(pairs) else at
         counts = np.diff(ends, prepend=-1)
@@ -61,7 +62,7 @@ def compress_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
             break
         left, right = np.zeros_like(common), np.zeros_like(common)
         left[frequent >> 32], right[frequent & 0xFFFFFFFF] = True, True
-        maybe = left[symbols[at]] & right[symbols[at + 1]]
+        maybe = np.flatnonzero(left[lefts] & right[rights])
         at, pairs = at[maybe], pairs[maybe]
         rule = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
         hit = frequent[rule] == pairs
