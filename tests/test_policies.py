@@ -157,3 +157,18 @@ def test_sums_for_every_offer_are_computed_in_small_methods(pipe):
         plan = df._jdf.queryExecution().executedPlan().toString()
         node, _ = max(plan.splitlines(), key=len).split("Project", 1)
         assert "*" not in node, plan
+
+
+def test_model_terms_per_key_and_none_without_a_model(spark):
+    rng = np.random.default_rng(3)
+    models = {k: (rng.normal(size=(2, policies.DIM)), rng.normal(size=(2, policies.DIM, policies.DIM))) for k in (0, 4)}
+    rows = [(i, rng.normal(size=policies.DIM - 1).tolist(), key) for i, key in enumerate([0, 4, None, 7, 4, 0])]
+    df = spark.createDataFrame(rows, "i int, features array<double>, day int")
+    found = {r.i: r.t for r in df.select("i", policies.linear_terms(df.features, df.day, models).alias("t")).collect()}
+    for i, features, key in rows:
+        if key not in models:
+            assert found[i].lin is None and found[i].wid is None
+            continue
+        thetas, widths = models[key]
+        x = np.array([*features, 1.0])
+        assert np.allclose(found[i].lin, thetas @ x) and np.allclose(found[i].wid, np.linalg.norm(widths @ x, axis=1))
